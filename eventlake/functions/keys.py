@@ -48,6 +48,23 @@ def shard_name(*keys: Column | str) -> Column:
     return F.concat_ws(".", *[percent_encode(c) for c in cols])
 
 
+def shard_name_text(*values: object) -> str:
+    """Dataset name built on the driver, by the same rule as :func:`shard_name`."""
+
+    def encode(value: object) -> str:
+        if value is None:
+            return NULL_NAME
+        text = str(value)
+        if text == "":
+            return EMPTY_NAME
+        return "".join(
+            c if (c.isascii() and (c.isalnum() or c in "_-")) else "".join(f"%{b:02X}" for b in c.encode("utf-8"))
+            for c in text
+        )
+
+    return ".".join(encode(v) for v in values)
+
+
 def padded(value: Column) -> Column:
     """Integral partition value as text at least two characters wide; NULL stays NULL."""
     return F.when(value.isNotNull(), F.format_string("%02d", value))

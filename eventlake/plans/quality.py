@@ -300,3 +300,80 @@ def kind_registry_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kinds seen in the feed against the registry: unregistered, retired, silent and ok kinds."""
     events = keep_latest_version(valid_lines(landing_lines(spark, source_dir)))
     return registry_coverage(events, read_table(spark, source_dir, "event_kinds"))
+
+
+# -- scorecard -------------------------------------------------------------------------------
+
+
+def _score(failed: str, checked: str):
+    return F.when(F.col(checked) > 0, 1 - F.col(failed) / F.col(checked))
+
+
+def scorecard(lines: DataFrame, kinds: DataFrame, fields: DataFrame, accounts: DataFrame, threshold: float = 0.99) -> DataFrame:
+    """One row per registered kind with a score in [0, 1] per quality dimension.
+
+    completeness and validity pool the kind's rules; consistency is the share of events whose
+    versions agree on kind, entity and domain; uniqueness the share of distinct event ids among
+    the kind's valid lines after keeping the latest; timeliness the share landing in time;
+    accuracy, for account status changes, the share of accounts matching the snapshot.
+    ``passed`` requires every available score to reach ``threshold``.
+    """
+    valid = valid_lines(lines)
+    events = keep_latest_version(valid)
+    registry = kinds.select("kind_id", *KIND)
+    per_kind = events.join(registry, KIND).groupBy("kind_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("event_id").alias("ids")
+    )
+    comp = completeness(events, kinds, fields).where(F.col("kind_id").isNotNull()).groupBy("kind_id").agg(
+        F.sum("rows_checked").alias("c_checked"), F.sum("rows_failed").alias("c_failed")
+    )
+    rules = validity(lines, kinds, fields).where(F.col("rule").rlike(r"^\d+:"))
+    val = rules.select(F.split("rule", ":")[0].cast("int").alias("kind_id"), "rows_checked", "rows_failed").groupBy(
+        "kind_id"
+    ).agg(F.sum("rows_checked").alias("v_checked"), F.sum("rows_failed").alias("v_failed"))
+    conflicts = identity_conflicts(valid).select("event_id", F.lit(1).alias("_conflict"))
+    cons = events.join(registry, KIND).join(conflicts, "event_id", "left").groupBy("kind_id").agg(
+        F.count(F.lit(1)).alias("k_checked"), F.count("_conflict").alias("k_failed")
+    )
+    timely = timeliness(events, kinds).select(
+        "kind_id", F.col("rows_checked").alias("t_checked"), F.col("rows_late").alias("t_failed")
+    )
+    acc = status_accuracy(events, accounts).agg(
+        F.count(F.lit(1)).alias("a_checked"), F.count_if(F.col("outcome") != "match").alias("a_failed")
+    )
+    status_kind = kinds.where((F.col("domain") == "account") & (F.col("event_type") == "status-change")).select("kind_id")
+    card = (
+        kinds.select("kind_id", *KIND)
+        .join(per_kind, "kind_id", "left")
+        .join(comp, "kind_id", "left")
+        .join(val, "kind_id", "left")
+        .join(cons, "kind_id", "left")
+        .join(timely, "kind_id", "left")
+        .join(status_kind.withColumn("_acc", F.lit(True)), "kind_id", "left")
+        .join(acc.withColumn("_acc", F.lit(True)), "_acc", "left")
+    )
+    scores = {
+        "completeness": _score("c_failed", "c_checked"),
+        "validity": _score("v_failed", "v_checked"),
+        "consistency": _score("k_failed", "k_checked"),
+        "uniqueness": F.when(F.col("events") > 0, F.col("ids") / F.col("events")),
+        "timeliness": _score("t_failed", "t_checked"),
+        "accuracy": _score("a_failed", "a_checked"),
+    }
+    passed = F.lit(True)
+    for s in scores.values():
+        passed = passed & F.coalesce(s >= threshold, F.lit(True))
+    return card.select(
+        "kind_id", *KIND, F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
+        *[s.alias(n) for n, s in scores.items()], passed.alias("passed"),
+    )
+
+
+def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of the six quality dimensions per registered kind, for the trusted zone's sign-off."""
+    return scorecard(
+        landing_lines(spark, source_dir),
+        read_table(spark, source_dir, "event_kinds"),
+        read_table(spark, source_dir, "kind_fields"),
+        read_table(spark, source_dir, "account_state"),
+    )
