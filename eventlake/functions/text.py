@@ -29,11 +29,10 @@ def _clean(text: str | None) -> str | None:
     return _WHITESPACE_RUN.sub(" ", folded)
 
 
-@F.pandas_udf("string")
 def _normalize_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_clean, na_action="ignore")
 
 
 def normalize_text(text: Column) -> Column:
     """NFC-normalize, lower-case, trim and collapse inner white space to one space."""
-    return _normalize_batch(text)
+    return F.pandas_udf(_normalize_batch, "string")(text)

@@ -11,8 +11,6 @@ from eventlake.operators.dedup import arg_max
 from eventlake.plans.landing import events_of, source_events, with_event_time
 from eventlake.sources.tables import read_table
 
-DOC = F.col("doc")
-T_ = F.col("event_time")
 
 # plan names counted in their own column of the transition matrix
 PLANS = ["free", "starter", "team", "business", "enterprise"]
@@ -21,14 +19,14 @@ PLANS = ["free", "starter", "team", "business", "enterprise"]
 def successful_logins(events: DataFrame) -> DataFrame:
     logins = events_of(events, "account", "login")
     return logins.where(
-        (json_boolean(DOC, "$.data.success") == F.lit(True))
+        (json_boolean(F.col("doc"), "$.data.success") == F.lit(True))
         & F.col("data_id").isNotNull()
-        & T_.isNotNull()
+        & F.col("event_time").isNotNull()
     )
 
 
 def daily_active(events: DataFrame) -> DataFrame:
-    return successful_logins(events).groupBy(F.to_date(T_).alias("day")).agg(
+    return successful_logins(events).groupBy(F.to_date(F.col("event_time")).alias("day")).agg(
         F.count_distinct("data_id").alias("active_accounts"),
         F.count(F.lit(1)).alias("logins"),
     )
@@ -41,16 +39,16 @@ def daily_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_changes(events: DataFrame) -> DataFrame:
     changes = events_of(events, "account", "status-change")
-    return changes.where(F.col("data_id").isNotNull() & T_.isNotNull())
+    return changes.where(F.col("data_id").isNotNull() & F.col("event_time").isNotNull())
 
 
 def status_history(events: DataFrame) -> DataFrame:
     changes = status_changes(events).select(
         "event_id",
         F.col("data_id").alias("account_id"),
-        json_string(DOC, "$.data.new_status").alias("status"),
-        json_string(DOC, "$.data.old_status").alias("reported_old_status"),
-        T_.alias("valid_from"),
+        json_string(F.col("doc"), "$.data.new_status").alias("status"),
+        json_string(F.col("doc"), "$.data.old_status").alias("reported_old_status"),
+        F.col("event_time").alias("valid_from"),
         "line",
     )
     w = Window.partitionBy("account_id").orderBy("valid_from", "line")
@@ -79,16 +77,16 @@ def account_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def failed_logins(events: DataFrame) -> DataFrame:
     logins = events_of(events, "account", "login")
     return logins.where(
-        (json_boolean(DOC, "$.data.success") == F.lit(False))
+        (json_boolean(F.col("doc"), "$.data.success") == F.lit(False))
         & F.col("data_id").isNotNull()
-        & T_.isNotNull()
+        & F.col("event_time").isNotNull()
     )
 
 
 def failure_bursts(failed: DataFrame, threshold: int = 3) -> DataFrame:
     """Accounts with at least ``threshold`` failures in a 10-minute window sliding by 5."""
     windows = failed.groupBy(
-        F.col("data_id").alias("account_id"), F.window(T_, "10 minutes", "5 minutes").alias("w")
+        F.col("data_id").alias("account_id"), F.window(F.col("event_time"), "10 minutes", "5 minutes").alias("w")
     ).agg(F.count(F.lit(1)).alias("failures"))
     return windows.where(F.col("failures") >= threshold).select(
         "account_id",
@@ -111,14 +109,14 @@ def activity_sessions(events: DataFrame, idle_minutes: int = 30) -> DataFrame:
     the session, and none closer than a microsecond can be missed.
     """
     rows = with_event_time(events.where(F.col("domain") == "account")).where(
-        F.col("data_id").isNotNull() & T_.isNotNull()
+        F.col("data_id").isNotNull() & F.col("event_time").isNotNull()
     )
     sessions = rows.groupBy(
         F.col("data_id").alias("account_id"),
-        F.session_window(T_, f"{idle_minutes} minutes 1 microsecond").alias("s"),
+        F.session_window(F.col("event_time"), f"{idle_minutes} minutes 1 microsecond").alias("s"),
     ).agg(
-        F.min(T_).alias("session_start"),
-        F.max(T_).alias("last_event"),
+        F.min(F.col("event_time")).alias("session_start"),
+        F.max(F.col("event_time")).alias("last_event"),
         F.count(F.lit(1)).alias("events"),
         F.size(F.collect_set("event_type")).cast("bigint").alias("kinds"),
     )
@@ -138,7 +136,7 @@ def account_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame
 
 def status_reasons(events: DataFrame, top: int = 20) -> DataFrame:
     changes = events_of(events, "account", "status-change")
-    reasons = changes.select(normalize_text(json_string(DOC, "$.data.reason")).alias("reason"))
+    reasons = changes.select(normalize_text(json_string(F.col("doc"), "$.data.reason")).alias("reason"))
     counts = (
         reasons.where(F.col("reason").isNotNull() & (F.col("reason") != ""))
         .groupBy("reason")
@@ -201,11 +199,11 @@ def account_cross_domain_activity(spark: SparkSession, source_dir: str) -> DataF
 
 
 def plan_transitions(events: DataFrame) -> DataFrame:
-    changes = events_of(events, "account", "plan-change").where(T_.isNotNull())
+    changes = events_of(events, "account", "plan-change").where(F.col("event_time").isNotNull())
     rows = changes.select(
-        F.date_format(T_, "yyyy-MM").alias("month"),
-        json_string(DOC, "$.data.old_plan").alias("from_plan"),
-        json_string(DOC, "$.data.new_plan").alias("to_plan"),
+        F.date_format(F.col("event_time"), "yyyy-MM").alias("month"),
+        json_string(F.col("doc"), "$.data.old_plan").alias("from_plan"),
+        json_string(F.col("doc"), "$.data.new_plan").alias("to_plan"),
     )
     known = F.col("to_plan").isin(*PLANS)
     return rows.groupBy("month", "from_plan").agg(
@@ -223,7 +221,7 @@ def latest_status_per_account(events: DataFrame) -> DataFrame:
     """The newest status change of each account (ties to the greater line)."""
     changes = status_changes(events)
     pick = arg_max(
-        [T_, F.col("line")], {"status": json_string(DOC, "$.data.new_status"), "event_time": T_}
+        [F.col("event_time"), F.col("line")], {"status": json_string(F.col("doc"), "$.data.new_status"), "event_time": F.col("event_time")}
     )
     latest = changes.groupBy(F.col("data_id").alias("account_id")).agg(pick.alias("p"))
     return latest.select("account_id", F.col("p.status").alias("event_status"), F.col("p.event_time").alias("event_time"))

@@ -15,21 +15,19 @@ from eventlake.operators.asof import asof_join
 from eventlake.operators.dedup import arg_max
 from eventlake.plans.landing import events_of, source_events
 
-DOC = F.col("doc")
-T_ = F.col("event_time")
 ORDER_FLOW = ["order-placed", "payment", "order-cancelled", "refund"]
 
 
 def failed_payment_list(events: DataFrame) -> DataFrame:
     payments = events_of(events, "shop", "payment")
-    failed = payments.where(json_string(DOC, "$.data.status") == "failed")
+    failed = payments.where(json_string(F.col("doc"), "$.data.status") == "failed")
     return failed.select(
         "event_id",
         F.col("data_id").alias("order_id"),
-        json_number(DOC, "$.data.amount").alias("amount"),
-        json_string(DOC, "$.data.currency").alias("currency"),
-        json_string(DOC, "$.data.method").alias("method"),
-        T_.alias("event_time"),
+        json_number(F.col("doc"), "$.data.amount").alias("amount"),
+        json_string(F.col("doc"), "$.data.currency").alias("currency"),
+        json_string(F.col("doc"), "$.data.method").alias("method"),
+        F.col("event_time").alias("event_time"),
     )
 
 
@@ -42,22 +40,22 @@ def lifecycle(events: DataFrame) -> DataFrame:
     """One row per order id seen in the order flow, with the extra ``paid`` flag."""
     flow = events_of(events, "shop", *ORDER_FLOW).where(F.col("data_id").isNotNull())
     kind = F.col("event_type")
-    amount = json_number(DOC, "$.data.amount")
+    amount = json_number(F.col("doc"), "$.data.amount")
     succeeded = F.coalesce(
-        (kind == "payment") & (json_string(DOC, "$.data.status") == "succeeded"), F.lit(False)
+        (kind == "payment") & (json_string(F.col("doc"), "$.data.status") == "succeeded"), F.lit(False)
     )
     placed = kind == "order-placed"
     # earliest placement wins, ties to the greater line; rows of other kinds never win
     first_placement = arg_max(
-        [placed, T_.isNotNull(), -ntz_micros(T_), F.col("line")],
+        [placed, F.col("event_time").isNotNull(), -ntz_micros(F.col("event_time")), F.col("line")],
         {
-            "total": json_number(DOC, "$.data.total"),
-            "account_id": json_integer(DOC, "$.data.account_id"),
+            "total": json_number(F.col("doc"), "$.data.total"),
+            "account_id": json_integer(F.col("doc"), "$.data.account_id"),
         },
     )
     orders = flow.groupBy(F.col("data_id").alias("order_id")).agg(
         F.max(placed).alias("has_placement"),
-        F.min(F.when(placed, T_)).alias("placed_at"),
+        F.min(F.when(placed, F.col("event_time"))).alias("placed_at"),
         first_placement.alias("first"),
         F.sum(F.when(succeeded, amount)).alias("paid_amount"),
         F.max(succeeded).alias("paid"),
@@ -117,13 +115,13 @@ def orphan_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exploded_items(events: DataFrame) -> DataFrame:
     placed = events_of(events, "shop", "order-placed").where(
-        json_type(DOC, "$.data.items").startswith("ARRAY")
+        json_type(F.col("doc"), "$.data.items").startswith("ARRAY")
     )
     items = placed.select(
         "event_id",
         F.col("data_id").alias("order_id"),
         "event_time",
-        F.posexplode(F.variant_get(DOC, "$.data.items", "array<variant>")).alias("pos", "item"),
+        F.posexplode(F.variant_get(F.col("doc"), "$.data.items", "array<variant>")).alias("pos", "item"),
     )
     item = F.col("item")
     qty = json_integer(item, "$.qty")
@@ -146,15 +144,15 @@ def order_items_exploded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prices_at_order_time(events: DataFrame) -> DataFrame:
-    items = exploded_items(events).where(F.col("sku").isNotNull() & T_.isNotNull())
+    items = exploded_items(events).where(F.col("sku").isNotNull() & F.col("event_time").isNotNull())
     changes = events_of(events, "catalog", "price-change").where(
-        F.col("data_id").isNotNull() & T_.isNotNull()
+        F.col("data_id").isNotNull() & F.col("event_time").isNotNull()
     )
     prices = changes.select(
         F.col("data_id").alias("price_sku"),
-        T_.alias("price_time"),
+        F.col("event_time").alias("price_time"),
         "line",
-        json_number(DOC, "$.data.new_price").alias("catalog_price"),
+        json_number(F.col("doc"), "$.data.new_price").alias("catalog_price"),
     ).where(F.col("catalog_price").isNotNull())
     joined = asof_join(
         items.select("event_id", "position", "sku", "unit_price", "event_time"),
@@ -176,12 +174,12 @@ def price_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue(events: DataFrame) -> DataFrame:
     payments = events_of(events, "shop", "payment")
-    amount = json_number(DOC, "$.data.amount")
+    amount = json_number(F.col("doc"), "$.data.amount")
     ok = payments.where(
-        (json_string(DOC, "$.data.status") == "succeeded") & T_.isNotNull() & amount.isNotNull()
+        (json_string(F.col("doc"), "$.data.status") == "succeeded") & F.col("event_time").isNotNull() & amount.isNotNull()
     )
     return ok.groupBy(
-        F.to_date(T_).alias("day"), json_string(DOC, "$.data.currency").alias("currency")
+        F.to_date(F.col("event_time")).alias("day"), json_string(F.col("doc"), "$.data.currency").alias("currency")
     ).agg(F.sum(amount).alias("revenue"), F.count(F.lit(1)).alias("payments"))
 
 

@@ -15,11 +15,10 @@ from eventlake.plans.delivery import landing_delays
 from eventlake.plans.landing import source_events
 
 KIND = ["domain", "event_type"]
-T_ = F.col("event_time")
 
 
 def daily_active_estimate(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    return successful_logins(events).groupBy(F.to_date(T_).alias("day")).agg(
+    return successful_logins(events).groupBy(F.to_date(F.col("event_time")).alias("day")).agg(
         F.approx_count_distinct("data_id", rsd=relative_error).cast("double").alias("active_accounts_est"),
         F.count(F.lit(1)).alias("logins"),
     )

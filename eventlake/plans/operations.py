@@ -10,22 +10,20 @@ from eventlake.functions.time import minutes_between
 from eventlake.operators.dedup import arg_max
 from eventlake.plans.landing import events_of, source_events
 
-DOC = F.col("doc")
-T_ = F.col("event_time")
 
 
 def latest_stock(events: DataFrame) -> DataFrame:
     levels = events_of(events, "catalog", "stock-level").where(
-        F.col("data_id").isNotNull() & T_.isNotNull()
+        F.col("data_id").isNotNull() & F.col("event_time").isNotNull()
     )
     keyed = levels.select(
         F.col("data_id").alias("sku"),
-        json_string(DOC, "$.data.warehouse").alias("warehouse"),
-        T_, "line", "event_id",
-        json_integer(DOC, "$.data.qty").alias("qty"),
+        json_string(F.col("doc"), "$.data.warehouse").alias("warehouse"),
+        F.col("event_time"), "line", "event_id",
+        json_integer(F.col("doc"), "$.data.qty").alias("qty"),
     )
     # newest reading per product and warehouse, ties to the greater line; aggregated map-side
-    pick = arg_max([T_, F.col("line")], {"qty": F.col("qty"), "as_of": T_, "event_id": F.col("event_id")})
+    pick = arg_max([F.col("event_time"), F.col("line")], {"qty": F.col("qty"), "as_of": F.col("event_time"), "event_id": F.col("event_id")})
     latest = keyed.groupBy("sku", "warehouse").agg(pick.alias("p"))
     return latest.select("sku", "warehouse", "p.qty", "p.as_of", "p.event_id")
 
@@ -36,15 +34,15 @@ def stock_level_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resolution_times(events: DataFrame) -> DataFrame:
-    tickets = events_of(events, "support").where(F.col("data_id").isNotNull() & T_.isNotNull())
+    tickets = events_of(events, "support").where(F.col("data_id").isNotNull() & F.col("event_time").isNotNull())
     opened = F.col("event_type") == "ticket-opened"
     closed = F.col("event_type") == "ticket-closed"
     last_close = arg_max(
-        [closed, T_, F.col("line")], {"reported": json_integer(DOC, "$.data.minutes_open")}
+        [closed, F.col("event_time"), F.col("line")], {"reported": json_integer(F.col("doc"), "$.data.minutes_open")}
     )
     per_ticket = tickets.groupBy(F.col("data_id").alias("ticket_id")).agg(
-        F.min(F.when(opened, T_)).alias("opened_at"),
-        F.max(F.when(closed, T_)).alias("closed_at"),
+        F.min(F.when(opened, F.col("event_time"))).alias("opened_at"),
+        F.max(F.when(closed, F.col("event_time"))).alias("closed_at"),
         F.count_if(opened).alias("openings"),
         F.count_if(closed).alias("closings"),
         last_close.alias("c"),

@@ -28,19 +28,18 @@ from eventlake.sources.tables import landing_lines, read_table
 KIND = ["domain", "event_type"]
 ENVELOPE_FIELDS = ["timestamp", "domain", "event_type"]
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-DOC = F.col("doc")
 
 
 def _payload_entries(events: DataFrame) -> DataFrame:
     """One row per top-level payload key of each event: key, value (VARIANT) and its JSON type."""
     entries = events.select(
-        "*", F.explode(F.try_variant_get(DOC, "$.data", "map<string,variant>")).alias("field", "value")
+        "*", F.explode(F.try_variant_get(F.col("doc"), "$.data", "map<string,variant>")).alias("field", "value")
     )
     return entries.withColumn("value_type", F.schema_of_variant("value"))
 
 
 def _missing(path: str):
-    t = json_type(DOC, path)
+    t = json_type(F.col("doc"), path)
     return t.isNull() | (t == "VOID")
 
 
@@ -131,11 +130,17 @@ def completeness_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- validity --------------------------------------------------------------------------------
 
-_TYPE_OK = {
-    "bigint": F.col("value_type") == "BIGINT",
-    "double": F.col("value_type").isin("BIGINT", "DOUBLE", "FLOAT") | F.col("value_type").startswith("DECIMAL"),
-    "boolean": F.col("value_type") == "BOOLEAN",
-}
+DECLARED_CHECKED_TYPES = ("bigint", "double", "boolean")
+
+
+def _type_ok(field_type: str):
+    """Whether a value's JSON type (``value_type``) fits a declared field type."""
+    t = F.col("value_type")
+    return {
+        "bigint": t == "BIGINT",
+        "double": t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
+        "boolean": t == "BOOLEAN",
+    }[field_type]
 
 
 def validity(lines: DataFrame, kinds: DataFrame, fields: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def validity(lines: DataFrame, kinds: DataFrame, fields: DataFrame) -> DataFrame
         "kind_id", "field", F.concat_ws(":", F.col("kind_id").cast("string"), "field").alias("rule"),
         F.lit("allowed").alias("check"), "allowed_values", F.lit(None).cast("string").alias("field_type"),
     )
-    type_rules = declared.where(F.col("field_type").isin(*_TYPE_OK)).select(
+    type_rules = declared.where(F.col("field_type").isin(*DECLARED_CHECKED_TYPES)).select(
         "kind_id", "field", F.concat_ws(":", F.col("kind_id").cast("string"), "field", F.lit("type")).alias("rule"),
         F.lit("type").alias("check"), F.lit(None).cast("array<string>").alias("allowed_values"), "field_type",
     )
@@ -184,8 +189,8 @@ def validity(lines: DataFrame, kinds: DataFrame, fields: DataFrame) -> DataFrame
     )
     as_text = F.variant_get(F.col("value"), "$", "string")
     type_ok = F.lit(False)
-    for name, ok in _TYPE_OK.items():
-        type_ok = F.when(F.col("field_type") == name, ok).otherwise(type_ok)
+    for name in DECLARED_CHECKED_TYPES:
+        type_ok = F.when(F.col("field_type") == name, _type_ok(name)).otherwise(type_ok)
     is_allowed = F.col("check") == "allowed"
     applies = F.when(is_allowed, F.col("value_type") == "STRING").otherwise(F.col("value_type") != "VOID")
     fails = F.when(is_allowed, ~F.array_contains(F.col("allowed_values"), as_text)).otherwise(~type_ok)
