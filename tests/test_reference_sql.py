@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventlake.plans import accounts, commerce, delivery, landing, operations, profiles, quality
+from eventlake.plans import accounts, commerce, delivery, landing, operations, profiles, quality, sql_shapes
 from tests.oracle import assert_same_rows, duckdb_rows, reference_sql
 
 REPORTS = {
@@ -30,6 +30,11 @@ REPORTS = {
     "event_id_uniqueness": quality.event_id_uniqueness,
     "ticket_resolution_times": operations.ticket_resolution_times,
     "order_lifecycle": commerce.order_lifecycle,
+    **{name: getattr(sql_shapes, name) for name in [
+        "sql_project_filter", "sql_join_equi", "sql_join_semi_anti", "sql_join_range", "sql_aggregate",
+        "sql_grouping_sets", "sql_window", "sql_top_k", "sql_set_ops", "sql_scalar", "sql_nested",
+        "sql_time_windows",
+    ]},
 }
 
 
