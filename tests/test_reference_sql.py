@@ -2,7 +2,18 @@
 
 import pytest
 
-from eventlake.plans import accounts, commerce, delivery, landing, operations, profiles, quality, sql_shapes
+from eventlake.plans import (
+    accounts,
+    commerce,
+    delivery,
+    incremental,
+    landing,
+    operations,
+    profiles,
+    quality,
+    sql_shapes,
+    zones,
+)
 from tests.oracle import assert_same_rows, duckdb_rows, reference_sql
 
 REPORTS = {
@@ -30,6 +41,15 @@ REPORTS = {
     "event_id_uniqueness": quality.event_id_uniqueness,
     "ticket_resolution_times": operations.ticket_resolution_times,
     "order_lifecycle": commerce.order_lifecycle,
+    "raw_zone_ingest": zones.raw_zone_ingest,
+    "merge_late_batch": incremental.merge_late_batch,
+    "backfill_date_range": incremental.backfill_date_range,
+    "consistency_report": quality.consistency_report,
+    "redelivery_profile": delivery.redelivery_profile,
+    "dedup_survivor_audit": delivery.dedup_survivor_audit,
+    "raw_partition_inventory": zones.raw_partition_inventory,
+    "late_partition_touches": delivery.late_partition_touches,
+    "plan_transition_matrix": accounts.plan_transition_matrix,
     **{name: getattr(sql_shapes, name) for name in [
         "sql_project_filter", "sql_join_equi", "sql_join_semi_anti", "sql_join_range", "sql_aggregate",
         "sql_grouping_sets", "sql_window", "sql_top_k", "sql_set_ops", "sql_scalar", "sql_nested",
