@@ -61,6 +61,9 @@ REPORTS = {
     "completeness_report": quality.completeness_report,
     "validity_report": quality.validity_report,
     "account_state_upsert": incremental.account_state_upsert,
+    "kind_shard_sizes": profiles.kind_shard_sizes,
+    "trusted_zone_publish": zones.trusted_zone_publish,
+    "lake_end_to_end": zones.lake_end_to_end,
     **{name: getattr(sql_shapes, name) for name in [
         "sql_project_filter", "sql_join_equi", "sql_join_semi_anti", "sql_join_range", "sql_aggregate",
         "sql_grouping_sets", "sql_window", "sql_top_k", "sql_set_ops", "sql_scalar", "sql_nested",
@@ -77,3 +80,9 @@ def test_report_matches_reference_sql(spark, data_dir, name, folder):
     expected = duckdb_rows(tables, reference_sql(name))
     assert len(got) > 0
     assert_same_rows(got, expected)
+
+
+def test_trusted_zone_matches_raw_zone(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    assert zones.trusted_accuracy_diff(spark, tables).count() == 0
+    assert duckdb_rows(tables, reference_sql("trusted_accuracy_diff")) == []
