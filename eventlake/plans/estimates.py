@@ -57,8 +57,13 @@ def heavy_entities(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     rows = events.where(F.col("data_id").isNotNull())
     per_entity = rows.groupBy(*KIND, "data_id").agg(F.count(F.lit(1)).alias("n"))
-    per_kind = rows.groupBy(*KIND).agg(F.count(F.lit(1)).alias("kind_rows"))
-    joined = per_entity.join(per_kind, KIND)
+    per_kind = rows.groupBy(*KIND).agg(F.count(F.lit(1)).alias("kind_rows")).select(
+        F.col("domain").alias("_d"), F.col("event_type").alias("_t"), "kind_rows"
+    )
+    # NULL domain or event_type is a kind of its own, so the join is NULL-safe
+    joined = per_entity.join(
+        per_kind, F.col("domain").eqNullSafe(F.col("_d")) & F.col("event_type").eqNullSafe(F.col("_t"))
+    )
     heavy = joined.where(F.col("n") >= F.col("kind_rows") * F.lit(min_share))
     return heavy.select(
         *KIND,
