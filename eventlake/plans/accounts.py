@@ -43,21 +43,50 @@ def status_changes(events: DataFrame) -> DataFrame:
 
 
 def status_history(events: DataFrame) -> DataFrame:
+    """Status intervals per account: each change is valid until the account's next change.
+
+    Ordering is by event time, then line text. The next and previous change are found inside
+    each account-day first; only a day's first and last change look across days, through a
+    per-account window over one summary row per active day. No task sorts all of one
+    account's changes, however many it has.
+    """
     changes = status_changes(events).select(
         "event_id",
         F.col("data_id").alias("account_id"),
+        F.to_date(F.col("event_time")).alias("day"),
         json_string(F.col("doc"), "$.data.new_status").alias("status"),
         json_string(F.col("doc"), "$.data.old_status").alias("reported_old_status"),
         F.col("event_time").alias("valid_from"),
         "line",
     )
-    w = Window.partitionBy("account_id").orderBy("valid_from", "line")
-    history = changes.withColumns(
+    in_day = Window.partitionBy("account_id", "day").orderBy("valid_from", "line")
+    local = changes.withColumns(
         {
-            "valid_to": F.lead("valid_from").over(w),
-            "previous_status": F.lag("status").over(w),
+            "_next": F.lead("valid_from").over(in_day),
+            "_prev_status": F.lag("status").over(in_day),
+            "_pos": F.row_number().over(in_day),
         }
     )
+    days = changes.groupBy("account_id", "day").agg(
+        F.min(F.struct("valid_from", "line")).getField("valid_from").alias("_first_time"),
+        F.max(F.struct("valid_from", "line", "status")).getField("status").alias("_last_status"),
+    )
+    across = Window.partitionBy("account_id").orderBy("day")
+    linked = days.select(
+        "account_id",
+        "day",
+        F.lead("_first_time").over(across).alias("_next_day_first"),
+        F.lag("_last_status").over(across).alias("_prev_day_last"),
+    )
+    history = local.join(linked, ["account_id", "day"]).select(
+        "event_id",
+        "account_id",
+        "status",
+        "valid_from",
+        F.coalesce(F.col("_next"), F.col("_next_day_first")).alias("valid_to"),
+        F.when(F.col("_pos") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev_status")).alias("previous_status"),
+        "reported_old_status",
+    )
     chain_break = (
         F.col("previous_status").isNotNull()
         & F.col("reported_old_status").isNotNull()
@@ -104,27 +133,47 @@ def login_failure_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
 def activity_sessions(events: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Sessions per account; a gap of more than ``idle_minutes`` starts a new one.
 
-    Spark's session windows end ``gap`` after the last event, exclusive; with a gap one
-    microsecond longer than the idle limit, an event exactly ``idle_minutes`` later continues
-    the session, and none closer than a microsecond can be missed.
+    Built in two levels so that a very active account is never sorted in one task:
+
+    1. Sessions within each account and calendar day, with Spark's session windows. A gap
+       one microsecond longer than the idle limit makes an event exactly ``idle_minutes`` after
+       the previous one continue the session.
+    2. Day sessions that touch across midnight are chained. Inside a day, consecutive sessions
+       are separated by more than ``idle_minutes``, so an account has at most
+       ``24 * 60 / idle_minutes`` of them per day: the per-account window that chains them
+       runs over a number of rows bounded by the time span, not by the event count.
     """
     rows = with_event_time(events.where(F.col("domain") == "account")).where(
         F.col("data_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    sessions = rows.groupBy(
+    t = F.col("event_time")
+    per_day = rows.groupBy(
         F.col("data_id").alias("account_id"),
-        F.session_window(F.col("event_time"), f"{idle_minutes} minutes 1 microsecond").alias("s"),
+        F.to_date(t).alias("day"),
+        F.session_window(t, f"{idle_minutes} minutes 1 microsecond").alias("s"),
     ).agg(
-        F.min(F.col("event_time")).alias("session_start"),
-        F.max(F.col("event_time")).alias("last_event"),
+        F.min(t).alias("first_event"),
+        F.max(t).alias("last_event"),
         F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("event_type")).cast("bigint").alias("kinds"),
+        F.collect_set("event_type").alias("types"),
+    )
+    chain = Window.partitionBy("account_id").orderBy("first_event")
+    gap = F.col("first_event") > F.lag("last_event").over(chain) + F.expr(f"INTERVAL {idle_minutes} MINUTES")
+    starts = F.coalesce(gap, F.lit(True)).cast("int")
+    numbered = per_day.withColumn("_starts", starts).withColumn(
+        "_session", F.sum("_starts").over(chain.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = numbered.groupBy("account_id", "_session").agg(
+        F.min("first_event").alias("session_start"),
+        F.max("last_event").alias("last_event"),
+        F.sum("events").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("bigint").alias("kinds"),
     )
     return sessions.select(
         "account_id",
         "session_start",
         (F.col("last_event") + F.expr(f"INTERVAL {idle_minutes} MINUTES")).alias("session_end"),
-        "events",
+        F.col("events").cast("bigint").alias("events"),
         "kinds",
     )
 
