@@ -155,3 +155,14 @@ def save_mode_outcomes(spark: SparkSession, source_dir: str, lake_root: str | No
             failed = True
         outcomes.append((mode, failed, read_zone(spark, target).count()))
     return spark.createDataFrame(outcomes, "mode string, second_failed boolean, rows_after bigint")
+
+
+def ingest_landing_files(
+    spark: SparkSession, landing_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Land the JSON Lines files under ``landing_dir`` in the raw zone; returns it read back."""
+    from eventlake.sources.landing import read_landing_files
+
+    lake = Lake.at(spark, lake_root)
+    ingest(read_landing_files(spark, landing_dir, root=landing_dir), lake)
+    return read_zone(spark, lake.raw)

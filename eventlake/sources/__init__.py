@@ -1,7 +1,16 @@
 """Readers: landing files, landing tables and the lake's own zones."""
 
 from eventlake.sources.files import scan_json, scan_parquet
+from eventlake.sources.landing import read_landing_files
 from eventlake.sources.tables import LANDING_SCHEMA, read_table
 from eventlake.sources.zones import ZONE_PARTITIONS, read_zone
 
-__all__ = ["LANDING_SCHEMA", "ZONE_PARTITIONS", "read_table", "read_zone", "scan_json", "scan_parquet"]
+__all__ = [
+    "LANDING_SCHEMA",
+    "ZONE_PARTITIONS",
+    "read_landing_files",
+    "read_table",
+    "read_zone",
+    "scan_json",
+    "scan_parquet",
+]
