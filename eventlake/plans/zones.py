@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.keys import pad_partition_keys
 from eventlake.operators.quality import check_unique
-from eventlake.plans.landing import keep_latest_version, parse_lines, rejected_lines, valid_lines
+from eventlake.plans.landing import keep_latest_version, rejected_lines, valid_lines
 from eventlake.session import fresh_dir, materialize
 from eventlake.sinks.parquet import SAVE_MODES, write_partitioned, write_sharded
 from eventlake.sources.tables import landing_lines
