@@ -110,7 +110,8 @@ def typed_datasets(events: DataFrame, kinds: DataFrame, declared: DataFrame, roo
     """Write one dataset per registered kind with a typed ``payload`` struct; summary rows back.
 
     The registry is small and fixed, so its declarations are read on the driver to build one
-    projection per kind; the event rows never leave the executors.
+    projection per kind; the event rows never leave the executors. A kind without events
+    writes no files; its summary row still gives the payload type.
     """
     spark = events.sparkSession
     registry = kinds.select("kind_id", *KIND).collect()
