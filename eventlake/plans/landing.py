@@ -17,7 +17,7 @@ zone's rows, here called *latest events*.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.json import (
@@ -57,29 +57,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows of ``df`` where ``keep`` holds, computed from one JSON parse.
+
+    A plain filter on parsed fields is pushed below the projection that parses, and then
+    parses each line again for every condition it tests (about three times slower). Emitting
+    the kept rows through a generator keeps the parse where it is: one per line.
+    """
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Landing lines that can enter the raw zone, with their envelope, repeated rows included.
 
     Columns: file_name, line_no, landed_at, line, event_id, timestamp, domain, event_type,
     data_id.
     """
-    return (
-        parse_lines(lines)
-        .where(F.col("reject_reason").isNull())
-        .select(
-            "file_name", "line_no", "landed_at", "line",
-            "event_id", "timestamp", "domain", "event_type", "data_id",
-        )
-    )
+    parsed = parse_lines(lines)
+    columns = ["file_name", "line_no", "landed_at", "line", "event_id", "timestamp", "domain", "event_type", "data_id"]
+    return _rows_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in columns])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Landing lines that cannot enter the raw zone: file_name, line_no, reason, line."""
-    return (
-        parse_lines(lines)
-        .where(F.col("reject_reason").isNotNull())
-        .select("file_name", "line_no", F.col("reject_reason").alias("reason"), "line")
-    )
+    parsed = parse_lines(lines)
+    columns = [F.col("file_name"), F.col("line_no"), F.col("reject_reason").alias("reason"), F.col("line")]
+    return _rows_where(parsed, F.col("reject_reason").isNotNull(), columns)
 
 
 def keep_latest_version(valid: DataFrame) -> DataFrame:
