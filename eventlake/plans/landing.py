@@ -24,7 +24,6 @@ from eventlake.functions.json import (
     is_json_object_text,
     json_integer,
     json_string,
-    json_type,
     parse_document,
 )
 from eventlake.functions.keys import date_parts
@@ -124,11 +123,6 @@ def events_of(events: DataFrame, domain: str, *event_types: str) -> DataFrame:
     return with_payload(with_event_time(picked))
 
 
-def json_kind(column: str, path: str):
-    """Shortcut used by reports: JSON type name of a payload path of ``doc``."""
-    return json_type(F.col(column), path)
-
-
 # -- jobs over a source folder -------------------------------------------------------------
 
 
