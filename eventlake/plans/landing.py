@@ -66,6 +66,12 @@ def _rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame
     return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
 
 
+# columns of a valid landing line: where it came from, its text and its envelope
+VALID_COLUMNS = [
+    "file_name", "line_no", "landed_at", "line", "event_id", "timestamp", "domain", "event_type", "data_id",
+]
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Landing lines that can enter the raw zone, with their envelope, repeated rows included.
 
@@ -73,8 +79,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     data_id.
     """
     parsed = parse_lines(lines)
-    columns = ["file_name", "line_no", "landed_at", "line", "event_id", "timestamp", "domain", "event_type", "data_id"]
-    return _rows_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in columns])
+    return _rows_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in VALID_COLUMNS])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
