@@ -17,6 +17,10 @@ zone's rows, here called *latest events*.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +86,24 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return _rows_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in VALID_COLUMNS])
 
 
+@contextmanager
+def parsed_once(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``(valid, rejected)`` lines from a single scan and parse, for jobs that write both.
+
+    The parsed envelope is persisted while the block runs (a lost block is recomputed from
+    the input) and released afterwards.
+    """
+    parsed = parse_lines(lines).drop("doc").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = parsed.where(F.col("reject_reason").isNull()).select(*VALID_COLUMNS)
+        rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
+            "file_name", "line_no", F.col("reject_reason").alias("reason"), "line"
+        )
+        yield valid, rejected
+    finally:
+        parsed.unpersist()
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Landing lines that cannot enter the raw zone: file_name, line_no, reason, line."""
     parsed = parse_lines(lines)

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.quality import check_unique
-from eventlake.plans.landing import VALID_COLUMNS, keep_latest_version, parse_lines, valid_lines
+from eventlake.plans.landing import keep_latest_version, parsed_once, valid_lines
 from eventlake.session import fresh_dir, materialize
 from eventlake.sinks.parquet import SAVE_MODES, write_partitioned, write_sharded
 from eventlake.sources.tables import landing_lines
@@ -56,20 +55,12 @@ class Lake:
 def ingest(lines: DataFrame, lake: Lake) -> None:
     """Quarantine rejects, then overwrite the raw zone with the latest version of every event.
 
-    The landing lines are scanned and parsed once: the parsed envelope is persisted for the
-    two writes (a lost block is recomputed from the landing files) and released afterwards.
+    The landing lines are scanned and parsed once for both writes.
     """
-    parsed = parse_lines(lines).drop("doc").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-            "file_name", "line_no", F.col("reject_reason").alias("reason"), "line"
-        )
+    with parsed_once(lines) as (valid, rejected):
         rejected.write.mode("overwrite").parquet(lake.quarantine)
-        valid = parsed.where(F.col("reject_reason").isNull()).select(*VALID_COLUMNS)
         raw = keep_latest_version(valid).select(*EVENT_COLUMNS)
         write_partitioned(raw, lake.raw, ZONE_PARTITIONS, mode="overwrite")
-    finally:
-        parsed.unpersist()
 
 
 def raw_zone_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
