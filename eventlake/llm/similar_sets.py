@@ -22,6 +22,8 @@ from eventlake.llm.windows import Words, mix
 from eventlake.sources.tables import read_table
 
 SHINGLE = 5
+#: Comparing with pivots goes on while it links this share of the sets that are still apart.
+PIVOT_GAIN = 0.02
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -84,11 +86,12 @@ def possible_partners(texts: DataFrame) -> DataFrame:
 
 
 def signatures(sets: DataFrame) -> DataFrame:
-    """Signatures (sig, key, n) such that any two similar sets have one in common.
+    """Signatures (sig, key, n, rest) such that any two similar sets meet in one (``can_match``).
 
     Elements are ordered from rare to frequent. Similar sets share an element within their first
     ``n // 4 + 1``, and two within one more. Small sets enumerate these pairs, large sets their single
-    elements; sets that can have partners on both sides of the boundary do both.
+    elements; sets that can have partners on both sides of the boundary do both. ``rest`` is the
+    most that two sets can have in common if the signature holds their first common elements.
     """
     each = sets.select("key", "n", F.explode("elements").alias("element"))
     counts = each.groupBy("element").agg(F.count("*").alias("sets")).filter("sets > 1")
@@ -96,9 +99,9 @@ def signatures(sets: DataFrame) -> DataFrame:
         each.join(counts, "element")
         .groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "element"))).alias("common"))
         # elements of no other set come first in the order and cannot match
-        .withColumn("room", F.expr("n div 4 + 1 - (n - size(common))").cast("int"))
+        .selectExpr("key", "n", "common", "size(common) AS c", "int(n div 4 + 1 - (n - size(common))) AS room")
         .filter("room > 0")
-        .selectExpr("key", "n", "room", "slice(common, 1, room + 1) AS common"),
+        .selectExpr("key", "n", "c", "room", "slice(common, 1, room + 1) AS common"),
         "ordered",
     )
     work = (
@@ -110,10 +113,16 @@ def signatures(sets: DataFrame) -> DataFrame:
     )
     bounds = [0, *(w.n for w in work)]
     boundary = min(bounds, key=lambda b: sum(w.pairs if w.n <= b else w.scans for w in work))
-    pairs = f"""CASE WHEN n <= {boundary} THEN flatten(transform(common, (x, i) ->
-        transform(slice(common, i + 2, size(common)), y -> xxhash64(x.element, y.element)))) ELSE array() END"""
-    single = f"CASE WHEN 4 * n > 3 * {boundary} THEN transform(slice(common, 1, room), x -> x.element) ELSE array() END"
-    return ordered.selectExpr("key", "n", f"explode(array_distinct(concat({pairs}, {single}))) AS sig")
+    pairs = f"""CASE WHEN n <= {boundary} THEN flatten(transform(common, (x, i) -> transform(slice(common, i + 2, size(common)),
+        (y, j) -> struct(xxhash64(x.element, y.element) AS sig, c - i - j AS rest)))) ELSE array() END"""
+    single = f"""CASE WHEN 4 * n > 3 * {boundary} THEN transform(slice(common, 1, room),
+        (x, i) -> struct(x.element AS sig, c - i AS rest)) ELSE array() END"""
+    return ordered.selectExpr("key", "n", f"inline(concat({pairs}, {single}))").select("sig", "key", "n", "rest")
+
+
+def can_match(n: str, rest: str, m: str, other_rest: str) -> str:
+    """Whether the most that two sets of ``n`` and ``m`` elements can share makes them similar."""
+    return f"7 * least({rest}, {other_rest}) >= 3 * ({n} + {m})"
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -140,19 +149,26 @@ def link_sets(sets: DataFrame) -> DataFrame:
         ends = placed.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         apart = stored(placed.join(ends.select("sig"), "sig"), "apart")
         # every set meets one pivot of another component at a time
-        order = F.struct(F.xxhash64("key", F.lit(turn)).alias("o"), F.col("key").alias("pivot"), F.col("n").alias("m"), F.col("component").alias("other"))
+        order = F.struct(
+            F.xxhash64("key", F.lit(turn)).alias("o"), F.col("key").alias("pivot"), F.col("n").alias("m"),
+            F.col("rest").alias("pivot_rest"), F.col("component").alias("other"),
+        )
         pivots = apart.groupBy("sig").agg(F.min(order).alias("p")).select("sig", "p.*")
         star = (
-            apart.join(pivots, "sig").filter("component <> other AND 4 * n >= 3 * m AND 4 * m >= 3 * n")
+            apart.join(pivots, "sig").filter("component <> other").filter(can_match("n", "rest", "m", "pivot_rest"))
             .groupBy(F.col("key").alias("b")).agg(F.min(F.struct("o", "pivot")).alias("p")).select(F.col("p.pivot").alias("a"), "b")
         )
         new = stored(similar(star, sets), "links")
-        if new.isEmpty():
+        found = new.count()
+        if found:
+            links, turn = links.union(new), turn + 1
+            labels = connected_components(links)
+        if found < PIVOT_GAIN * apart.select("key").distinct().count() or not found:
             break
-        links, turn = links.union(new), turn + 1
-        labels = connected_components(links)
-    left, right = (apart.select("sig", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component"))) for side in "ab")
-    rest = left.join(right, "sig").filter("component_a < component_b AND 4 * n_a >= 3 * n_b AND 4 * n_b >= 3 * n_a")
+    known = labels.withColumnRenamed("node", "key")
+    apart = apart.drop("component").join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    left, right = (apart.select("sig", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "rest", "component"))) for side in "ab")
+    rest = left.join(right, "sig").filter("component_a < component_b").filter(can_match("n_a", "rest_a", "n_b", "rest_b"))
     last = stored(similar(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets), "links")
     return labels if last.isEmpty() else connected_components(links.union(last))
 
