@@ -10,7 +10,7 @@ _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the base and of its inverse, modulo 2**64."""
     inverse = pow(_BASE, -1, 2**64)
@@ -22,6 +22,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def running_sums(letters: np.ndarray) -> np.ndarray:
+    power, _ = _powers(1 << max(18, len(letters).bit_length()))
+    return np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[letters] * power[: len(letters)])])
+
+
+def fingerprints(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit fingerprint of each stretch of ``letters`` (bytes) from a start to an end."""
+    sums = running_sums(letters) if sums is None else sums
+    _, inverse = _powers(1 << max(18, len(letters).bit_length()))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 class Words:
     """The words of a text: maximal runs of bytes other than ASCII white space."""
 
@@ -42,12 +54,10 @@ class Words:
         count = len(self) - size + 1
         if count <= 0:
             return np.zeros(0, dtype=np.uint64)
-        power, inverse = _powers(1 << max(16, len(self.data).bit_length()))
+        letters = np.frombuffer(self.data, dtype=np.uint8)
         if self._sums is None:
-            letters = np.frombuffer(self.data, dtype=np.uint8)
-            self._sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[letters] * power[: len(letters)])])
-        first, last = self.starts[:count], self.ends[size - 1 :]
-        return mix((self._sums[last] - self._sums[first]) * inverse[first])
+            self._sums = running_sums(letters)
+        return fingerprints(letters, self.starts[:count], self.ends[size - 1 :], self._sums)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
