@@ -1,6 +1,6 @@
 """How likely texts are under models of the corpus.
 
-The main model predicts a text bit by bit. Several hashed contexts (the last byte, the last three,
+The main model predicts a text bit by bit. Several hashed contexts (the last two bytes, the last four,
 the word so far) each predict the next bit from counts over the corpus; a logistic mixer combines
 them by weights that depend on the bit's position in its byte and that go on learning within each
 text. A unigram word model with additive smoothing serves as a baseline.
@@ -20,11 +20,11 @@ from eventlake.llm.windows import Words, fingerprints, mix
 from eventlake.sources.tables import read_table
 
 #: Slots of each context's table, as a power of two.
-CONTEXT_BITS = (8, 14, 14)
+CONTEXT_BITS = (13, 14, 14)
 #: Words whose counts every worker holds; all others are looked up in a join.
 COMMON_WORDS = 100_000
 #: Bytes after which the mixer's weights are refined, and by how much.
-REFINE_EVERY, RATE = 1024, 0.02
+REFINE_EVERY, RATE = 1024, 0.1
 #: Texts that the mixer's first weights are fitted on.
 WEIGHT_TEXTS = 300
 END = 0
@@ -34,15 +34,13 @@ def contexts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text with an end mark, and the slot of each context for every byte."""
     data = np.frombuffer((text or "").encode() + bytes([END]), dtype=np.uint8)
     size = len(data)
-    before = np.concatenate([np.zeros(3, np.uint64), data.astype(np.uint64)])
-    last = before[2 : 2 + size]
-    three = last | before[1 : 1 + size] << np.uint64(8) | before[:size] << np.uint64(16)
-    place = np.arange(size)
-    blank = np.isin(data, np.frombuffer(b" \t\n\r\x0b\x0c", dtype=np.uint8))
-    start = np.concatenate([[0], np.maximum.accumulate(np.where(blank, place + 1, 0))[:-1]])
-    word = fingerprints(data, start, place)
-    shift = [np.uint64(64 - bits) for bits in CONTEXT_BITS]
-    return data, np.stack([last, mix(three + np.uint64(1)) >> shift[1], mix(word) >> shift[2]]).astype(np.int64)
+    before = np.concatenate([np.zeros(4, np.uint64), data.astype(np.uint64)])
+    two = before[3:-1] | before[2:-2] << np.uint64(8)
+    four = two | before[1:-3] << np.uint64(16) | before[:-4] << np.uint64(24)
+    place = np.arange(len(data))
+    start = np.concatenate([[0], np.maximum.accumulate(np.where(data <= 32, place + 1, 0))[:-1]])
+    keys = (mix(two + np.uint64(1)), mix(four + np.uint64(1)), mix(fingerprints(data, start, place)))
+    return data, np.stack([key >> np.uint64(64 - bits) for key, bits in zip(keys, CONTEXT_BITS)]).astype(np.int64)
 
 
 def context_counts(docs: DataFrame, text_col: str = "text") -> list[np.ndarray]:
@@ -91,7 +89,7 @@ class ContextMixer:
         sample = [self.inputs(t) for t in texts]
         for _ in range(60 if sample else 0):
             slopes = [self._slope(x, self.weights) for x in sample]
-            self.weights += np.float32(0.15) * np.mean(slopes, axis=0)
+            self.weights += np.float32(3) * np.mean(slopes, axis=0)
 
     def inputs(self, text: str | None) -> np.ndarray:
         data, slots = contexts(text)
@@ -100,17 +98,18 @@ class ContextMixer:
 
     @staticmethod
     def _slope(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        missed = 1 / (1 + np.exp((inputs * weights[:, None]).sum(axis=0)))
-        return (inputs * missed).mean(axis=1)
+        missed = 1 / (1 + np.exp(np.einsum("cnb,cb->nb", inputs, weights)))
+        return np.einsum("cnb,nb->cb", inputs, missed) / np.float32(inputs.shape[1])
 
     def bits(self, text: str | None) -> float:
         """Bits needed for a text and its end."""
         inputs, weights, total = self.inputs(text), self.weights, 0.0
         for first in range(0, inputs.shape[1], REFINE_EVERY):
             part = inputs[:, first : first + REFINE_EVERY]
-            away = np.exp(-(part * weights[:, None]).sum(axis=0))
+            away = np.exp(-np.einsum("cnb,cb->nb", part, weights))
             total += float(np.log2(1 + away).sum(dtype=np.float64))
-            weights = weights + np.float32(RATE) * (part * (away / (1 + away))).mean(axis=1)
+            if first + REFINE_EVERY < inputs.shape[1]:
+                weights = weights + np.float32(RATE) * self._slope(part, weights)
         return total
 
 
