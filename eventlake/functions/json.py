@@ -26,14 +26,17 @@ def parse_document(text: Column) -> Column:
 def is_json_object_text(text: Column, doc: Column) -> Column:
     """True when ``text`` parsed (as ``doc``) and holds one JSON object.
 
-    ``parse_json`` stops after the first complete value, so the text must also end with the
-    object's closing brace (JSON white space aside) for the line to count as one object.
+    ``parse_json`` stops after the first complete value. The text must therefore also end with a
+    closing brace, be the only element when put in an array and be a sound member of an object,
+    so that neither a second value nor stray text after the first passes.
     """
     trimmed = F.btrim(text, F.lit(_JSON_WHITESPACE))
     return (
         doc.isNotNull()
         & trimmed.startswith(F.lit("{"))
         & trimmed.endswith(F.lit("}"))
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # date, separator, time, optional fraction, optional zone suffix
-_FULL = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+_FULL = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
 _EPOCH = "1970-01-01 00:00:00"
 
 

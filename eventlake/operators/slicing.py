@@ -56,17 +56,12 @@ def key_predicate(values: dict[str, object]) -> Column:
     return predicate
 
 
-def split_by_key(
-    df: DataFrame, keys: list[str], max_keys: int = 10_000
-) -> Iterator[tuple[DataFrame, dict[str, object]]]:
+def split_by_key(df: DataFrame, keys: list[str]) -> Iterator[tuple[DataFrame, dict[str, object]]]:
     """Yield ``(rows, key values)`` for every key combination present in ``df``.
 
-    Only the distinct keys reach the driver, at most ``max_keys`` of them; more raise, since one
-    DataFrame per key does not scale to unbounded key sets (write with ``partitionBy`` then).
+    The distinct keys are read one partition at a time, so any number of them can be split. Each
+    key is a job of its own: for very many keys, write with ``partitionBy`` instead.
     """
-    found = distinct_keys(df, keys).select(*keys).limit(max_keys + 1).collect()
-    if len(found) > max_keys:
-        raise ValueError(f"more than {max_keys} distinct values of {keys}")
-    for row in found:
+    for row in distinct_keys(df, keys).select(*keys).toLocalIterator():
         values = row.asDict()
         yield df.where(key_predicate(values)), values

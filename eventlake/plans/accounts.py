@@ -150,7 +150,7 @@ def activity_sessions(events: DataFrame, idle_minutes: int = 30) -> DataFrame:
     per_day = rows.groupBy(
         F.col("data_id").alias("account_id"),
         F.to_date(t).alias("day"),
-        F.session_window(t, f"{idle_minutes} minutes 1 microsecond").alias("s"),
+        F.session_window(t, f"{idle_minutes} minutes").alias("s"),
     ).agg(
         F.min(t).alias("first_event"),
         F.max(t).alias("last_event"),

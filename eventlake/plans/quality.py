@@ -27,7 +27,7 @@ from eventlake.sources.tables import landing_lines, read_table
 
 KIND = ["domain", "event_type"]
 ENVELOPE_FIELDS = ["timestamp", "domain", "event_type"]
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _payload_entries(events: DataFrame) -> DataFrame:

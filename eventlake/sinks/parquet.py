@@ -62,13 +62,11 @@ def write_sharded(
     shard_by: list[str],
     partition_by: list[str],
     mode: str = "overwrite",
-    max_shards: int = 1000,
     parallel_writes: int = 8,
 ) -> dict[str, int]:
     """Write one partitioned dataset per combination of ``shard_by`` values.
 
-    Returns ``{shard name: rows}``. At most ``max_shards`` shards are published; more raise
-    before any shard is written, as one dataset per key suits a bounded set of kinds.
+    Returns ``{shard name: rows}``.
     """
     spark = df.sparkSession
     named = pad_partition_keys(df, partition_by).withColumn(SHARD_COLUMN, shard_name(*shard_by))
@@ -78,11 +76,8 @@ def write_sharded(
     sizes = {
         r[SHARD_COLUMN]: r["rows"]
         for r in staged.groupBy(SHARD_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
-        .limit(max_shards + 1)
-        .collect()
+        .toLocalIterator()
     }
-    if len(sizes) > max_shards:
-        raise ValueError(f"more than {max_shards} shards of {shard_by}")
 
     def publish(name: str) -> None:
         part = staged.where(F.col(SHARD_COLUMN) == name).drop(SHARD_COLUMN)

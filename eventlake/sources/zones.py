@@ -8,6 +8,7 @@ row's own ``timestamp``, of which the parts are prefixes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,16 @@ def restore_empty_parts(df: DataFrame) -> DataFrame:
     )
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """Read Parquet as stored, or None if nothing has been written yet; other errors are raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_zone(
     spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA
 ) -> DataFrame:
