@@ -137,40 +137,59 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, component) after joining the components that ``links`` (a, b) connect."""
+    ends = links.join(labels.selectExpr("node AS a", "component AS of_a"), "a").join(labels.selectExpr("node AS b", "component AS of_b"), "b")
+    apart = stored(ends.filter("of_a <> of_b").selectExpr("of_a AS a", "of_b AS b").distinct(), "open-links")
+    if apart.isEmpty():
+        return labels
+    joined = connected_components(apart).selectExpr("node AS component", "component AS least")
+    return stored(labels.join(joined, "component", "left").selectExpr("node", "coalesce(least, component) AS component"), "labels")
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all sets (key, n, elements) that have a similar one."""
+    """``node`` and ``component`` of all sets (key, n, elements).
+
+    In each turn a component joins the one with the least random rank that it is similar to. Ranks
+    fall along such steps, so they never form a circle, and two jumps settle nearly all of them. Sets
+    under one label are always connected; links that the turns left open are merged at the end.
+    """
     listed = stored(signatures(sets), "signatures")
-    links = stored(listed.limit(0).select(F.col("key").alias("a"), F.col("key").alias("b")), "links")
-    labels = listed.limit(0).select(F.col("key").alias("node"), F.col("key").alias("component"))
-    turn = 0
+    labels = sets.selectExpr("key AS node", "key AS component")
+    links, turn = None, 0
     while True:
-        known = labels.withColumnRenamed("node", "key")
-        placed = listed.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        placed = listed.join(labels.withColumnRenamed("node", "key"), "key")
         ends = placed.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         apart = stored(placed.join(ends.select("sig"), "sig"), "apart")
         # every set meets one pivot of another component at a time
-        order = F.struct(
-            F.xxhash64("key", F.lit(turn)).alias("o"), F.col("key").alias("pivot"), F.col("n").alias("m"),
-            F.col("rest").alias("pivot_rest"), F.col("component").alias("other"),
+        rank = F.struct(
+            F.xxhash64("component", F.lit(turn)).alias("o"), F.col("component").alias("other"), F.xxhash64("key", F.lit(turn)).alias("t"),
+            F.col("key").alias("pivot"), F.col("n").alias("m"), F.col("rest").alias("pivot_rest"),
         )
-        pivots = apart.groupBy("sig").agg(F.min(order).alias("p")).select("sig", "p.*")
+        pivots = apart.groupBy("sig").agg(F.min(rank).alias("p")).select("sig", "p.*")
         star = (
             apart.join(pivots, "sig").filter("component <> other").filter(can_match("n", "rest", "m", "pivot_rest"))
-            .groupBy(F.col("key").alias("b")).agg(F.min(F.struct("o", "pivot")).alias("p")).select(F.col("p.pivot").alias("a"), "b")
+            .groupBy(F.col("key").alias("b")).agg(F.min(F.struct("o", "other", "t", "pivot")).alias("p")).select(F.col("p.pivot").alias("a"), "b")
         )
         new = stored(similar(star, sets), "links")
         found = new.count()
+        links = new if links is None else links.union(new)
         if found:
-            links, turn = links.union(new), turn + 1
-            labels = connected_components(links)
+            of_a, of_b = (labels.selectExpr(f"node AS {x}", f"component AS of_{x}") for x in "ab")
+            steps = new.join(of_a, "a").join(of_b, "b").groupBy("of_b").agg(F.min(F.struct(F.xxhash64("of_a", F.lit(turn)).alias("o"), "of_a")).alias("p"))
+            steps = stored(steps.selectExpr("of_b AS component", "p.of_a AS next"), "steps")
+            further = steps.selectExpr("component AS next", "next AS after")
+            jumps = steps.join(further, "next", "left").selectExpr("component", "coalesce(after, next) AS next")
+            labels = stored(labels.join(jumps, "component", "left").selectExpr("node", "coalesce(next, component) AS component"), "labels")
+            turn += 1
         if found < PIVOT_GAIN * apart.select("key").distinct().count() or not found:
             break
-    known = labels.withColumnRenamed("node", "key")
-    apart = apart.drop("component").join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    labels = merge_labels(labels, links)
+    apart = apart.drop("component").join(labels.withColumnRenamed("node", "key"), "key")
     left, right = (apart.select("sig", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "rest", "component"))) for side in "ab")
     rest = left.join(right, "sig").filter("component_a < component_b").filter(can_match("n_a", "rest_a", "n_b", "rest_b"))
     last = stored(similar(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets), "links")
-    return labels if last.isEmpty() else connected_components(links.union(last))
+    return merge_labels(labels, last)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
