@@ -73,17 +73,24 @@ def late_partition_touches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def per_event_versions(valid: DataFrame) -> DataFrame:
     """One row per event_id over valid lines: counts of lines and versions, kept and first line."""
+    per_text = valid.groupBy("event_id", "timestamp", "line", *KIND).agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct("landed_at", "file_name", "line_no")).alias("seen")
+    )
+    per_time = per_text.groupBy("event_id", "timestamp").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("texts"),
+        F.max(F.struct("line", *KIND)).alias("top"),
+        F.min(F.struct("seen", "line")).alias("first"),
+    )
     kept = arg_max(
-        [F.col("timestamp").isNotNull(), F.col("timestamp"), F.col("line")],
-        {"line": F.col("line"), "domain": F.col("domain"), "event_type": F.col("event_type")},
+        [F.col("timestamp").isNotNull(), F.col("timestamp")], {name: F.col(f"top.{name}") for name in ("line", *KIND)}
     )
-    first = F.min(F.struct("landed_at", "file_name", "line_no", "line"))
-    return valid.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("line").alias("texts"),
-        (F.count_distinct("timestamp") + F.max(F.col("timestamp").isNull().cast("int"))).alias("times"),
+    return per_time.groupBy("event_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("texts").alias("texts"),
+        F.count(F.lit(1)).alias("times"),
         kept.alias("kept"),
-        first.alias("first"),
+        F.min("first").alias("first"),
     )
 
 

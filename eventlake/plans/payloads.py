@@ -23,18 +23,15 @@ from eventlake.sources.zones import ZONE_PARTITIONS
 
 KIND = ["domain", "event_type"]
 
-# VARIANT type names and the Spark SQL type each one is published as
+# VARIANT type names and the Spark SQL type each one is published as; a field's name is followed
+# by a colon, a type never is
 _TYPE_SPELLING = [
-    (r"DECIMAL\(\d+,\d+\)", "double"),
+    (r"\b(DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT)(?=[,>]|$)", "double"),
+    (r"\bBIGINT(?=[,>]|$)", "bigint"),
+    (r"\bBOOLEAN(?=[,>]|$)", "boolean"),
+    (r"\b(STRING|VARIANT|VOID)(?=[,>]|$)", "string"),
     (r"\bOBJECT<", "struct<"),
     (r"\bARRAY<", "array<"),
-    (r"\bBIGINT\b", "bigint"),
-    (r"\bDOUBLE\b", "double"),
-    (r"\bFLOAT\b", "double"),
-    (r"\bBOOLEAN\b", "boolean"),
-    (r"\bSTRING\b", "string"),
-    (r"\bVARIANT\b", "string"),
-    (r"\bVOID\b", "string"),
     (r": ", ":"),
     (r", ", ","),
 ]

@@ -318,16 +318,17 @@ def scorecard(lines: DataFrame, kinds: DataFrame, fields: DataFrame, accounts: D
     """One row per registered kind with a score in [0, 1] per quality dimension.
 
     completeness and validity pool the kind's rules; consistency is the share of events whose
-    versions agree on kind, entity and domain; uniqueness the share of distinct event ids among
-    the kind's valid lines after keeping the latest; timeliness the share landing in time;
+    versions agree on kind, entity and domain; uniqueness the number of distinct event ids for
+    each valid landing line of the kind; timeliness the share landing in time;
     accuracy, for account status changes, the share of accounts matching the snapshot.
-    ``passed`` requires every available score to reach ``threshold``.
+    ``passed`` requires events, and every available score to reach ``threshold``.
     """
     valid = valid_lines(lines)
     events = keep_latest_version(valid)
     registry = kinds.select("kind_id", *KIND)
-    per_kind = events.join(registry, KIND).groupBy("kind_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("event_id").alias("ids")
+    per_kind = events.join(registry, KIND).groupBy("kind_id").agg(F.count(F.lit(1)).alias("events"))
+    delivered = valid.groupBy(*KIND, "event_id").agg(F.count(F.lit(1)).alias("copies")).join(registry, KIND).groupBy("kind_id").agg(
+        F.count(F.lit(1)).alias("ids"), F.sum("copies").alias("lines")
     )
     comp = completeness(events, kinds, fields).where(F.col("kind_id").isNotNull()).groupBy("kind_id").agg(
         F.sum("rows_checked").alias("c_checked"), F.sum("rows_failed").alias("c_failed")
@@ -350,6 +351,7 @@ def scorecard(lines: DataFrame, kinds: DataFrame, fields: DataFrame, accounts: D
     card = (
         kinds.select("kind_id", *KIND)
         .join(per_kind, "kind_id", "left")
+        .join(delivered, "kind_id", "left")
         .join(comp, "kind_id", "left")
         .join(val, "kind_id", "left")
         .join(cons, "kind_id", "left")
@@ -361,11 +363,11 @@ def scorecard(lines: DataFrame, kinds: DataFrame, fields: DataFrame, accounts: D
         "completeness": _score("c_failed", "c_checked"),
         "validity": _score("v_failed", "v_checked"),
         "consistency": _score("k_failed", "k_checked"),
-        "uniqueness": F.when(F.col("events") > 0, F.col("ids") / F.col("events")),
+        "uniqueness": F.col("ids") / F.col("lines"),
         "timeliness": _score("t_failed", "t_checked"),
         "accuracy": _score("a_failed", "a_checked"),
     }
-    passed = F.lit(True)
+    passed = F.coalesce(F.col("events") > 0, F.lit(False))
     for s in scores.values():
         passed = passed & F.coalesce(s >= threshold, F.lit(True))
     return card.select(

@@ -31,20 +31,22 @@ WHERE domain IN ('shop', 'billing') AND event_type NOT LIKE 'order-%'
 # snapshot accounts with their account-domain activity (left equi join)
 ACCOUNT_ACTIVITY_SQL = """
 SELECT a.account_id, a.plan, a.country,
-       count(e.event_id) AS events,
-       count(DISTINCT e.event_type) AS kinds
+       coalesce(sum(e.events), 0) AS events,
+       coalesce(max(e.kinds), 0) AS kinds
 FROM accounts a
-LEFT JOIN events e ON e.domain = 'account' AND e.data_id = a.account_id
+LEFT JOIN (SELECT data_id, count(*) AS events, count(DISTINCT event_type) AS kinds
+           FROM events WHERE domain = 'account' GROUP BY data_id) e ON e.data_id = a.account_id
 GROUP BY a.account_id, a.plan, a.country
 """
 
 # accounts with account events but never a login (EXISTS / NOT EXISTS)
 ACCOUNTS_WITHOUT_LOGIN_SQL = """
+WITH seen AS (SELECT data_id, bool_or(event_type <=> 'login') AS logged_in
+              FROM events WHERE domain = 'account' GROUP BY data_id)
 SELECT a.account_id, a.status
 FROM accounts a
-WHERE EXISTS (SELECT 1 FROM events e WHERE e.domain = 'account' AND e.data_id = a.account_id)
-  AND NOT EXISTS (SELECT 1 FROM events e
-                  WHERE e.domain = 'account' AND e.event_type = 'login' AND e.data_id = a.account_id)
+WHERE EXISTS (SELECT 1 FROM seen s WHERE s.data_id = a.account_id)
+  AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.logged_in AND s.data_id = a.account_id)
 """
 
 # account events within an hour of the snapshot's last change (equi and range condition)
