@@ -10,14 +10,17 @@ types.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.json import json_boolean, json_integer, json_number, json_string
 from eventlake.plans.landing import source_events, with_payload
 from eventlake.plans.zones import Lake
+from eventlake.session import fresh_dir
 from eventlake.sinks.parquet import write_partitioned
-from eventlake.functions.keys import shard_name_text
+from eventlake.functions.keys import shard_name
 from eventlake.sources.tables import read_table
 from eventlake.sources.zones import ZONE_PARTITIONS
 
@@ -103,48 +106,49 @@ def typed_value(doc: Column, field: str, field_type: str) -> Column:
     return F.try_variant_get(doc, path, field_type)
 
 
-def typed_datasets(events: DataFrame, kinds: DataFrame, declared: DataFrame, root: str) -> DataFrame:
-    """Write one dataset per registered kind with a typed ``payload`` struct; summary rows back.
+def typed_datasets(events: DataFrame, kinds: DataFrame, declared: DataFrame, root: str, parallel_writes: int = 8) -> DataFrame:
+    """Write one dataset per kind with a typed ``payload`` and the original ``line``; summary rows back.
 
-    The registry is small and fixed, so its declarations are read on the driver to build one
-    projection per kind; the event rows never leave the executors. A kind without events
-    writes no files; its summary row still gives the payload type.
+    The events are computed once and staged by kind; each dataset is then written from its own part.
+    The payload is a struct of the kind's declared fields, or a map from field to text for kinds
+    without a declaration. A registered kind without events writes no files and has 0 rows.
     """
     spark = events.sparkSession
-    registry = kinds.select("kind_id", *KIND).collect()
-    fields = declared.select("kind_id", "field", "field_type").distinct().collect()
-    summaries = []
-    for kind in sorted(registry, key=lambda r: r["kind_id"]):
-        own = sorted((f["field"], f["field_type"]) for f in fields if f["kind_id"] == kind["kind_id"])
-        rows = with_payload(
-            events.where((F.col("domain") == kind["domain"]) & (F.col("event_type") == kind["event_type"]))
-        )
-        payload = F.struct(*[typed_value(F.col("doc"), f, t).alias(f) for f, t in own])
-        typed = rows.select(
-            "event_id", "timestamp", "domain", "event_type", payload.alias("payload"), *ZONE_PARTITIONS
-        )
-        target = f"{root}/{shard_name_text(kind['domain'], kind['event_type'])}"
-        write_partitioned(typed, target, ZONE_PARTITIONS, mode="overwrite")
-        back = spark.read.schema(typed.schema).parquet(target)
-        summaries.append(
-            back.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("payload").isNull()).alias("_n")).select(
-                F.lit(kind["kind_id"]).cast("int").alias("kind_id"),
-                F.lit(kind["domain"]).alias("domain"),
-                F.lit(kind["event_type"]).alias("event_type"),
-                F.lit(back.schema["payload"].dataType.simpleString()).alias("payload_type"),
-                "rows",
-            )
+    stage = fresh_dir(spark, "typed-stage")
+    named = events.withColumn("dataset", shard_name(*KIND))
+    named.hint("rebalance", "dataset").write.partitionBy("dataset").parquet(stage)
+    staged = spark.read.schema(named.schema).parquet(stage)
+    fields: dict[int, dict[str, str]] = {}
+    for f in declared.select("kind_id", "field", "field_type").distinct().orderBy("field", "field_type").collect():
+        fields.setdefault(f["kind_id"], {}).setdefault(f["field"], f["field_type"])
+    ids: dict[tuple, int] = {}
+    for k in kinds.select("kind_id", *KIND).distinct().orderBy("kind_id").collect():
+        ids.setdefault((k["domain"], k["event_type"]), k["kind_id"])
+
+    def publish(kind: Row) -> tuple:
+        kind_id = ids.get((kind["domain"], kind["event_type"]))
+        own = fields.get(kind_id, {})
+        payload = F.try_variant_get("doc", "$.data", "map<string,string>")
+        if own:
+            payload = F.struct(*[typed_value(F.col("doc"), f, t).alias(f) for f, t in own.items()])
+        typed = with_payload(staged.where(F.col("dataset") == kind["dataset"])).select(
+            "event_id", "timestamp", *KIND, payload.alias("payload"), "line", *ZONE_PARTITIONS
         )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        write_partitioned(typed, f"{root}/{kind['dataset']}", ZONE_PARTITIONS, mode="overwrite")
+        return kind_id, kind["domain"], kind["event_type"], typed.schema["payload"].dataType.simpleString(), kind["rows"]
+
+    found = staged.groupBy("dataset", *KIND).agg(F.count(F.lit(1)).alias("rows")).collect()
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        published = list(pool.map(publish, found))
+    seen = {(r["domain"], r["event_type"]) for r in found}
+    silent = [(kind_id, *kind, None, 0) for kind, kind_id in ids.items() if kind not in seen]
+    return spark.createDataFrame(published + silent, "kind_id int, domain string, event_type string, payload_type string, rows bigint")
 
 
 def kind_typed_datasets(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Publish each registered kind with a payload struct of only its declared fields and types.
+    """Publish every kind with a payload of only its own fields and types.
 
-    Returns one summary row per dataset: kind, payload type and rows, read back from disk.
+    Returns one summary row per dataset: kind, payload type and rows.
     """
     lake = Lake.at(spark, lake_root)
     return typed_datasets(

@@ -25,12 +25,18 @@ def test_typed_datasets_hold_each_kind_with_declared_fields(spark, data_dir, scr
     declared = {}
     for r in read_table(spark, tables, "kind_fields").collect():
         declared.setdefault(r.kind_id, {})[r.field] = r.field_type
-    for r in kind_typed_datasets(spark, tables, scratch).collect():
+    summary = kind_typed_datasets(spark, tables, scratch).collect()
+    assert sum(r.rows for r in summary) == sum(expected_rows.values())
+    for r in summary:
         assert r.rows == expected_rows.get((r.domain, r.event_type), 0)
         if r.rows == 0:
             continue  # a kind without events writes no files
         written = spark.read.parquet(f"{scratch}/typed/{shard_name_text(r.domain, r.event_type)}")
+        assert written.where("line IS NULL").isEmpty()
         payload = written.schema["payload"].dataType
+        if r.kind_id is None:  # not registered
+            assert payload.simpleString() == "map<string,string>"
+            continue
         assert sorted(payload.fieldNames()) == sorted(declared[r.kind_id])
         for field in payload.fields:
             assert field.dataType.simpleString() == declared[r.kind_id][field.name]
