@@ -24,6 +24,8 @@ from eventlake.sources.tables import read_table
 SHINGLE = 5
 #: Comparing with pivots goes on while it links this share of the sets that are still apart.
 PIVOT_GAIN = 0.02
+#: Pivots that a set is compared with in each turn.
+PIVOTS = 4
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -86,12 +88,14 @@ def possible_partners(texts: DataFrame) -> DataFrame:
 
 
 def signatures(sets: DataFrame) -> DataFrame:
-    """Signatures (sig, key, n, rest) such that any two similar sets meet in one (``can_match``).
+    """Signatures (sig, key, n, rest, usual) such that any two similar sets meet in one (``can_match``).
 
     Elements are ordered from rare to frequent. Similar sets share an element within their first
     ``n // 4 + 1``, and two within one more. Small sets enumerate these pairs, large sets their single
     elements; sets that can have partners on both sides of the boundary do both. ``rest`` is the
     most that two sets can have in common if the signature holds their first common elements.
+    ``usual`` tells how many sets an element of this one is in on average: of many altered copies of
+    one text, the least altered is the most usual.
     """
     each = sets.select("key", "n", F.explode("elements").alias("element"))
     counts = each.groupBy("element").agg(F.count("*").alias("sets")).filter("sets > 1")
@@ -99,9 +103,10 @@ def signatures(sets: DataFrame) -> DataFrame:
         each.join(counts, "element")
         .groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "element"))).alias("common"))
         # elements of no other set come first in the order and cannot match
-        .selectExpr("key", "n", "common", "size(common) AS c", "int(n div 4 + 1 - (n - size(common))) AS room")
+        .selectExpr("key", "n", "common", "size(common) AS c", "int(n div 4 + 1 - (n - size(common))) AS room",
+                    "float(aggregate(common, 0D, (a, x) -> a + x.sets) / n) AS usual")
         .filter("room > 0")
-        .selectExpr("key", "n", "c", "room", "slice(common, 1, room + 1) AS common"),
+        .selectExpr("key", "n", "c", "room", "usual", "slice(common, 1, room + 1) AS common"),
         "ordered",
     )
     work = (
@@ -117,7 +122,7 @@ def signatures(sets: DataFrame) -> DataFrame:
         (y, j) -> struct(xxhash64(x.element, y.element) AS sig, c - i - j AS rest)))) ELSE array() END"""
     single = f"""CASE WHEN 4 * n > 3 * {boundary} THEN transform(slice(common, 1, room),
         (x, i) -> struct(x.element AS sig, c - i AS rest)) ELSE array() END"""
-    return ordered.selectExpr("key", "n", f"inline(concat({pairs}, {single}))").select("sig", "key", "n", "rest")
+    return ordered.selectExpr("key", "n", "usual", f"inline(concat({pairs}, {single}))").select("sig", "key", "n", "rest", "usual")
 
 
 def can_match(n: str, rest: str, m: str, other_rest: str) -> str:
@@ -161,15 +166,17 @@ def link_sets(sets: DataFrame) -> DataFrame:
         placed = listed.join(labels.withColumnRenamed("node", "key"), "key")
         ends = placed.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         apart = stored(placed.join(ends.select("sig"), "sig"), "apart")
-        # every set meets one pivot of another component at a time
+        # every set meets a few pivots of other components at a time; the first are the most usual sets
+        order = "-double(usual)" if links is None else f"double(xxhash64(component, {turn}))"
         rank = F.struct(
-            F.xxhash64("component", F.lit(turn)).alias("o"), F.col("component").alias("other"), F.xxhash64("key", F.lit(turn)).alias("t"),
+            F.expr(order).alias("o"), F.col("component").alias("other"), F.xxhash64("key", F.lit(turn)).alias("t"),
             F.col("key").alias("pivot"), F.col("n").alias("m"), F.col("rest").alias("pivot_rest"),
         )
         pivots = apart.groupBy("sig").agg(F.min(rank).alias("p")).select("sig", "p.*")
         star = (
             apart.join(pivots, "sig").filter("component <> other").filter(can_match("n", "rest", "m", "pivot_rest"))
-            .groupBy(F.col("key").alias("b")).agg(F.min(F.struct("o", "other", "t", "pivot")).alias("p")).select(F.col("p.pivot").alias("a"), "b")
+            .groupBy(F.col("key").alias("b")).agg(F.sort_array(F.collect_set(F.struct("o", "other", "t", "pivot"))).alias("p"))
+            .select(F.explode(F.slice("p.pivot", 1, PIVOTS)).alias("a"), "b")
         )
         new = stored(similar(star, sets), "links")
         found = new.count()
@@ -182,7 +189,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
             jumps = steps.join(further, "next", "left").selectExpr("component", "coalesce(after, next) AS next")
             labels = stored(labels.join(jumps, "component", "left").selectExpr("node", "coalesce(next, component) AS component"), "labels")
             turn += 1
-        if found < PIVOT_GAIN * apart.select("key").distinct().count() or not found:
+        if new.select("b").distinct().count() < PIVOT_GAIN * apart.select("key").distinct().count() or not found:
             break
     labels = merge_labels(labels, links)
     apart = apart.drop("component").join(labels.withColumnRenamed("node", "key"), "key")
