@@ -21,8 +21,10 @@ from eventlake.sources.tables import read_table
 
 #: Slots of each context's table, as a power of two.
 CONTEXT_BITS = (13, 14, 14)
+#: Contexts gathered before they are counted together.
+COUNT_AT_ONCE = 4_000_000
 #: Words whose counts every worker holds; all others are looked up in a join.
-COMMON_WORDS = 100_000
+COMMON_WORDS = 500_000
 #: Bytes after which the mixer's weights are refined, and by how much.
 REFINE_EVERY, RATE = 1024, 0.1
 #: Texts that the mixer's first weights are fitted on.
@@ -48,16 +50,22 @@ def context_counts(docs: DataFrame, text_col: str = "text") -> list[np.ndarray]:
     offsets = np.cumsum([0, *(256 << bits for bits in CONTEXT_BITS)])
 
     def count(batches):
-        total = np.zeros(offsets[-1], dtype=np.int32)
+        total = np.zeros(offsets[-1], dtype=np.int64)
+        waiting, size = [], 0
         for batch in batches:
             for text in batch.column("text"):
                 data, slots = contexts(text.as_py())
-                for slot, offset in zip(slots, offsets):
-                    np.add.at(total, offset + slot * 256 + data, 1)
+                waiting.append((slots * 256 + offsets[:-1, None] + data).ravel())
+                size += waiting[-1].size
+                if size > COUNT_AT_ONCE:
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                    waiting, size = [], 0
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=len(total))
         seen = np.flatnonzero(total)
         for first in range(0, len(seen), 100_000):
             part = seen[first : first + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part].astype(np.int64))], ["cell", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["cell", "n"])
 
     cells = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(offsets[-1])
@@ -88,29 +96,33 @@ class ContextMixer:
         self.weights = np.full((len(counts), 8), 1 / len(counts), dtype=np.float32)
         sample = [self.inputs(t) for t in texts]
         for _ in range(60 if sample else 0):
-            slopes = [self._slope(x, self.weights) for x in sample]
+            slopes = [self._slope(x, self._odds_against(x, self.weights)) for x in sample]
             self.weights += np.float32(3) * np.mean(slopes, axis=0)
 
     def inputs(self, text: str | None) -> np.ndarray:
         data, slots = contexts(text)
         picked = [e[s * 256 + data].view(np.int8).reshape(-1, 8) for e, s in zip(self.evidence, slots)]
-        return np.stack(picked).astype(np.float32) / np.float32(16)
+        return np.multiply(np.stack(picked), np.float32(1 / 16), dtype=np.float32)
 
     @staticmethod
-    def _slope(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        missed = 1 / (1 + np.exp(np.einsum("cnb,cb->nb", inputs, weights)))
-        return np.einsum("cnb,nb->cb", inputs, missed) / np.float32(inputs.shape[1])
+    def _odds_against(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The odds against each bit that came, as all contexts together see it."""
+        return np.exp(np.minimum(-np.einsum("cnb,cb->nb", inputs, weights), np.float32(80)))  # more would overflow
+
+    @staticmethod
+    def _slope(inputs: np.ndarray, against: np.ndarray) -> np.ndarray:
+        return np.einsum("cnb,nb->cb", inputs, against / (1 + against)) / np.float32(inputs.shape[1])
 
     def bits(self, text: str | None) -> float:
         """Bits needed for a text and its end."""
         inputs, weights, total = self.inputs(text), self.weights, 0.0
         for first in range(0, inputs.shape[1], REFINE_EVERY):
             part = inputs[:, first : first + REFINE_EVERY]
-            away = np.exp(-np.einsum("cnb,cb->nb", part, weights))
-            total += float(np.log2(1 + away).sum(dtype=np.float64))
+            against = self._odds_against(part, weights)
+            total += float(np.log(1 + against).sum(dtype=np.float64))
             if first + REFINE_EVERY < inputs.shape[1]:
-                weights = weights + np.float32(RATE) * self._slope(part, weights)
-        return total
+                weights = weights + np.float32(RATE) * self._slope(part, against)
+        return total / float(np.log(2))
 
 
 def _word_keys(text: str | None) -> np.ndarray:
