@@ -3,7 +3,8 @@
 A passage recurs if ``WINDOW`` consecutive words of it start anywhere else. Three passes find them:
 
 1. Every window has one anchor, the least fingerprint among its 8-word phrases. Equal windows have
-   equal anchors, so only windows whose anchor recurs can recur themselves.
+   equal anchors, so only windows whose anchor recurs can recur themselves. Neighbours mostly share
+   an anchor and count once, except where a text repeats itself.
 2. These windows are counted. The ones that recur are confirmed and joined into passages.
 3. The passages are compiled into Aho-Corasick automata, one for each shard of documents, which
    holds just what the shard's documents can contain. Streaming the documents through their
@@ -39,13 +40,29 @@ def anchors(words: Words) -> np.ndarray:
     return (sliding_min(phrases, size) if len(phrases) >= size else phrases[:0]).view(np.int64)
 
 
+def repeated_places(windows: np.ndarray) -> np.ndarray:
+    """Where windows stand that came before in the same text."""
+    in_order = np.sort(windows)
+    if not (in_order[1:] == in_order[:-1]).any():  # nearly always, and much faster than what follows
+        return np.zeros(0, dtype=np.int64)
+    order = np.argsort(windows, kind="stable")
+    return order[1:][windows[order[1:]] == windows[order[:-1]]]
+
+
 def _anchor_runs(batches):
-    """Each run of windows with the same anchor: the anchor, the text's key and the run's start."""
+    """Each run of windows with the same anchor: the anchor, the text's key and the run's start.
+
+    A run comes once more for every window that repeats within its text: text with a short period has
+    one anchor throughout, which would else seem to occur once.
+    """
     for batch in batches:
         out = [[np.zeros(0, np.int64)] for _ in range(3)]
         for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
-            found = anchors(Words(text.as_py()))
+            words = Words(text.as_py())
+            found = anchors(words)
             starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+            repeats = repeated_places(words.windows(WINDOW))
+            starts = np.concatenate([starts, starts[np.searchsorted(starts, repeats, side="right") - 1]])
             for column, values in zip(out, (found[starts], np.full(len(starts), key), starts)):
                 column.append(values)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["anchor", "key", "start"])

@@ -31,5 +31,15 @@ def test_removes_what_a_comparison_of_all_windows_removes(spark):
     assert sorted(tuple(r) for r in got) == sorted((i, *x) for i, x in expected)
 
 
+def test_removes_what_repeats_within_a_single_text_only(spark):
+    rng = random.Random(3)
+    periods = [[f"p{size}w{i}" for i in range(size)] for size in (1, 2, 7, 27, 28, 29, 40)]
+    texts = [" ".join((words * 200)[: rng.randint(90, 200)]) for words in periods]
+    texts += [" ".join(f"once{i}" for i in range(100)), " ".join(["twice"] * 36), " ".join(["short"] * 35)]
+    got = remove_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(i, *x) for i, x in enumerate(brute_force(texts))]
+    assert all(r.n_removed > 0 for r in got if r.doc_id < 7)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated(spark.createDataFrame([], "doc_id long, text string")).collect() == []
