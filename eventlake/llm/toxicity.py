@@ -26,9 +26,13 @@ LOOKALIKES = {
 SEPARATORS = " .-_*"
 #: Log-probability of writing a letter by another sign, and of a separator within a word.
 DISGUISED, SEPARATED = -1.5, -0.5
-DISGUISE = re.compile(r"(\w)\1\1|[0-9@$!|+€£ .\-_*]")
-SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,}(?!\S)")
+SIGNS = re.escape("".join(LOOKALIKES))
+DISGUISE = re.compile(rf"([^\W\d_])\1|[{SIGNS}0-9 .\-_*]")
+#: Single letters or signs for them, set apart, in quotes or before a full stop too.
+SPACED = re.compile(rf"(?<![^\s\"'(\[])[\w{SIGNS}](?:[ .\-_*][\w{SIGNS}]){{2,}}(?=[.,;:?!\"')\]]*(?!\S))")
 EDGES = ".,;:?!\"'()[]*%&#-_"
+#: Punctuation around a word that stands for no letter.
+STOPS = ".,;:?\"'()[]"
 #: Labelled documents that the scorer is fitted on, at most; two thirds give the word weights.
 TRAINING_ROWS = 15_000
 LEAST_EVIDENCE = 12.0
@@ -96,13 +100,19 @@ class WordReader:
     """Plain forms of the words of a text, remembering those seen before."""
 
     def __init__(self, model: np.ndarray):
-        self.model, self.known = model.tolist(), {}
-
-    def forms(self, word: str) -> tuple[str, ...]:
-        plain = word.strip(EDGES)
-        if not DISGUISE.search(plain) and "$" not in word:
-            return (plain,)
-        return (plain, restore(word.strip(".,;:?\"'()[]"), self.model))
+        self.model, self.known, self.restored = model.tolist(), {}, {}
+
+    def restore(self, word: str) -> str:
+        if word not in self.restored:
+            if len(self.restored) > 500_000:
+                self.restored.clear()
+            self.restored[word] = restore(word, self.model)
+        return self.restored[word]
+
+    def forms(self, word: str) -> set[str]:
+        """The word without punctuation, and what it may disguise; a last ``!`` can be either."""
+        whole = word.strip(STOPS)
+        return {word.strip(EDGES), *(self.restore(x) for x in {whole, whole.rstrip("!" + STOPS)} if DISGUISE.search(x))}
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()

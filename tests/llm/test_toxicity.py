@@ -5,6 +5,22 @@ from eventlake.llm.toxicity import ToxicityScorer, letter_trigrams, restore, sco
 PLAIN = "the and of thing river stone walk under light morning green table paper window carry silent".split()
 
 
+def test_reads_signs_at_the_edges_set_apart_and_doubled_letters(spark):
+    rng = random.Random(5)
+    rows = []
+    for number in range(600):
+        words = rng.choices(PLAIN, k=30)
+        if number % 5 == 0:  # insults made up for the test
+            words[rng.randrange(30)] = rng.choice(["imbecile", "stooge", "dimwit"])
+        rows.append((number, " ".join(words), int(number % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = ToxicityScorer(docs, letter_trigrams(docs))
+    for word in ("!mbecile", "!mbec!le!", "$ t o o g e", "d ! m w ! t", '"$ t o o g e".', "d i m w i +", "ddimwit", "diimmwiit", "$tooge"):
+        assert scorer.score(f"the river {word} under light") > 0.5, word
+    for word in ("window!", "!", "$ 5", "sttone", "$ t o n e", "- - - -"):
+        assert scorer.score(f"the river {word} under light") < 0.5, word
+
+
 def test_learns_marked_words_and_sees_through_disguises(spark):
     rng = random.Random(2)
     rows = []
