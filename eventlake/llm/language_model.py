@@ -26,9 +26,12 @@ COUNT_AT_ONCE = 4_000_000
 #: Words whose counts every worker holds; all others are looked up in a join.
 COMMON_WORDS = 500_000
 #: Bytes after which the mixer's weights are refined, and by how much.
-REFINE_EVERY, RATE = 1024, 0.1
-#: Texts that the mixer's first weights are fitted on.
-WEIGHT_TEXTS = 300
+REFINE_EVERY, RATE = 4, 0.008
+#: Newton steps that fit the mixer's first weights: on a few texts, which gives a good start, and then on
+#: all training texts, a pass for each.
+START_TEXTS, START_STEPS, WEIGHT_STEPS = 300, 8, 2
+#: Bytes of text that are scored side by side, about.
+BYTES_AT_ONCE = 4_000_000
 END = 0
 
 
@@ -88,41 +91,111 @@ def bit_evidence(counts: np.ndarray) -> np.ndarray:
 
 
 class ContextMixer:
-    """Mixes the predictions of all contexts; ``weights`` has a row for each and a column for each bit."""
+    """Mixes the predictions of all contexts; weights have a row for each and a column for each bit."""
 
-    def __init__(self, counts: list[np.ndarray], texts: list[str]):
-        """Take predictions from ``counts`` and fit the first weights on ``texts``."""
+    def __init__(self, counts: list[np.ndarray]):
         self.evidence = [bit_evidence(c) for c in counts]
-        self.weights = np.full((len(counts), 8), 1 / len(counts), dtype=np.float32)
-        sample = [self.inputs(t) for t in texts]
-        for _ in range(60 if sample else 0):
-            slopes = [self._slope(x, self._odds_against(x, self.weights)) for x in sample]
-            self.weights += np.float32(3) * np.mean(slopes, axis=0)
+        self.cells = [(c.shape, np.flatnonzero(c).astype(np.int32), c[c > 0]) for c in counts]
+
+    def __getstate__(self) -> list[tuple]:
+        """Only the counts travel to the workers; what follows from them takes far more space."""
+        return self.cells
+
+    def __setstate__(self, cells: list[tuple]) -> None:
+        counts = [np.zeros(shape) for shape, _, _ in cells]
+        for table, (_, place, n) in zip(counts, cells):
+            table.flat[place] = n
+        self.__init__(counts)
+
+    def first_weights(self) -> np.ndarray:
+        return np.full((len(self.evidence), 8), 1 / len(self.evidence), dtype=np.float32)
 
     def inputs(self, text: str | None) -> np.ndarray:
+        """For each context and byte, the log-odds in sixteenths for the bits that came."""
         data, slots = contexts(text)
-        picked = [e[s * 256 + data].view(np.int8).reshape(-1, 8) for e, s in zip(self.evidence, slots)]
-        return np.stack(picked).astype(np.float32) / np.float32(16)
-
-    @staticmethod
-    def _odds_against(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The odds against each bit that came, as all contexts together see it."""
-        return np.exp(np.minimum(-np.einsum("cnb,cb->nb", inputs, weights), np.float32(80)))  # more would overflow
-
-    @staticmethod
-    def _slope(inputs: np.ndarray, against: np.ndarray) -> np.ndarray:
-        return np.einsum("cnb,nb->cb", inputs, against / (1 + against)) / np.float32(inputs.shape[1])
-
-    def bits(self, text: str | None) -> float:
-        """Bits needed for a text and its end."""
-        inputs, weights, total = self.inputs(text), self.weights, 0.0
-        for first in range(0, inputs.shape[1], REFINE_EVERY):
-            part = inputs[:, first : first + REFINE_EVERY]
-            against = self._odds_against(part, weights)
-            total += float(np.log(1 + against).sum(dtype=np.float64))
-            if first + REFINE_EVERY < inputs.shape[1]:
-                weights = weights + np.float32(RATE) * self._slope(part, against)
-        return total / float(np.log(2))
+        return np.stack([e[s * 256 + data] for e, s in zip(self.evidence, slots)]).view(np.int8).reshape(len(slots), -1, 8)
+
+    def slopes(self, text: str | None, weights: np.ndarray) -> np.ndarray:
+        """How a text's log-likelihood changes with the weights: the first derivatives, then the negative second ones."""
+        inputs = np.ascontiguousarray(self.inputs(text).transpose(2, 0, 1), dtype=np.float32) / np.float32(16)
+        against = _odds_against(weights.T[:, None] @ inputs)
+        missed = against / (1 + against)
+        across = inputs.transpose(0, 2, 1)
+        return np.concatenate([(missed @ across).ravel(), (inputs * (missed * (1 - missed)) @ across).ravel()]).astype(np.float64)
+
+    def bits(self, texts: list[str | None], weights: np.ndarray) -> np.ndarray:
+        """Bits needed for each text and its end, with weights that go on learning within the text."""
+        found = [self.inputs(t) for t in texts]
+        sizes = np.array([x.shape[1] for x in found], dtype=np.int64)
+        steps = -(-sizes // REFINE_EVERY)
+        order = np.argsort(-steps, kind="stable")
+        # texts still going on at each step, longest first, lie next to each other
+        alive = len(texts) - np.searchsorted(np.sort(steps), np.arange(steps.max(initial=0)), side="right")
+        first = np.cumsum([0, *alive])
+        laid = np.zeros((len(self.evidence), first[-1], REFINE_EVERY, 8), dtype=np.int8)
+        for rank, number in enumerate(order):
+            padded = np.zeros((len(laid), steps[number] * REFINE_EVERY, 8), dtype=np.int8)
+            padded[:, : sizes[number]] = found[number]
+            laid[:, first[: steps[number]] + rank] = padded.reshape(len(laid), -1, REFINE_EVERY, 8)
+        own = np.repeat(weights[:, None], len(texts), axis=1)
+        total = np.zeros(len(texts))
+        for start, n in zip(first, alive):
+            part = laid[:, start : start + n].astype(np.float32) / np.float32(16)
+            against = _odds_against(np.einsum("cnrb,cnb->nrb", part, own[:, :n]))
+            total[:n] += np.log1p(against).sum(axis=(1, 2))
+            own[:, :n] += np.float32(RATE) * np.einsum("cnrb,nrb->cnb", part, against / (1 + against))
+        bits = np.empty(len(texts))
+        bits[order] = total / np.log(2)
+        return bits - 8 * (steps * REFINE_EVERY - sizes)  # each bit of padding cost one
+
+
+def _odds_against(odds: np.ndarray) -> np.ndarray:
+    """The odds against each bit that came, given its log-odds."""
+    return np.exp(np.minimum(-odds, np.float32(80)))  # more would overflow
+
+
+def _newton_step(weights: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    count = len(weights)
+    first, second = slopes[: 8 * count].reshape(8, count, 1), slopes[8 * count :].reshape(8, count, count)
+    step = np.linalg.solve(second + np.eye(count), first)[:, :, 0].T
+    # rounded, so that the order in which partitions are added does not show
+    return np.round(weights + step, 4).astype(np.float32)
+
+
+def fit_weights(training: DataFrame, mixer, text_col: str = "text") -> np.ndarray:
+    """The weights under which all texts of ``training`` are likeliest; ``mixer()`` gives the mixer."""
+    texts = training.select(F.col(text_col).alias("text"))
+    weights = mixer().first_weights()
+    size = 8 * len(weights) * (len(weights) + 1)
+    start = [r[0] for r in texts.orderBy(F.xxhash64("text")).limit(START_TEXTS).collect()]
+    for _ in range(START_STEPS):
+        weights = _newton_step(weights, sum((mixer().slopes(t, weights) for t in start), np.zeros(size)))
+    for _ in range(WEIGHT_STEPS):
+
+        def add_up(batches, weights=weights):
+            total = np.zeros(size)
+            for batch in batches:
+                for text in batch.column("text"):
+                    total += mixer().slopes(text.as_py(), weights)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["cell", "x"])
+
+        rows = texts.mapInArrow(add_up, "cell long, x double").groupBy("cell").agg(F.sum("x").alias("x")).toPandas()
+        total = np.zeros(size)
+        total[rows["cell"].to_numpy(dtype=np.int64)] = rows["x"].to_numpy(dtype=float)
+        weights = _newton_step(weights, total)
+    return weights
+
+
+def _side_by_side(texts: list[str | None]) -> Iterator[list[str | None]]:
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size > BYTES_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def _word_keys(text: str | None) -> np.ndarray:
@@ -155,19 +228,18 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counts = stored(word_counts(training, text_col), "word-counts")
     tokens, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
-    sample = [r[0] for r in training.orderBy(F.xxhash64(text_col)).select(text_col).limit(WEIGHT_TEXTS).collect()]
-    models = sc.broadcast((top["word"].to_numpy(dtype=np.int64), top["n"].to_numpy(dtype=float), ContextMixer(context_counts(training, text_col), sample)))
+    models = sc.broadcast((top["word"].to_numpy(dtype=np.int64), top["n"].to_numpy(dtype=float), ContextMixer(context_counts(training, text_col))))
+    weights = fit_weights(training, lambda: models.value[2], text_col)
 
     def score(batches):
         words, n, mixer = models.value
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                text = text.as_py()
+            rows, texts = [], batch.column("text").to_pylist()
+            needed = np.concatenate([np.zeros(0), *(mixer.bits(group, weights) for group in _side_by_side(texts))]).tolist()
+            for text, bits in zip(texts, needed):
                 keys = _word_keys(text)
                 at = np.minimum(np.searchsorted(words, keys), max(len(words) - 1, 0))
                 common = words[at] == keys if len(words) else np.zeros(len(keys), dtype=bool)
-                bits = mixer.bits(text)
                 rows.append((len(keys), int(common.sum()), float(np.log10(n[at[common]] + 0.5).sum()), bits, bits / max(1, len((text or "").encode())), keys[~common]))
             columns = list(zip(*rows)) or [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
