@@ -120,9 +120,9 @@ def filter_interactions(failures: DataFrame, filters: str) -> DataFrame:
         total("good", present & fails, "good_lost"),
         total("toxic", present & fails, "toxic_lost"),
     )
-    shares = per_edge.groupBy("part", "filter").agg(F.sum(F.col("orders") * F.col("removed")).alias("shapley"))
+    share = F.sum(F.col("orders") * F.col("removed")).over(Window.partitionBy("part", "filter"))
     figures = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
-    return per_edge.join(shares, ["part", "filter"]).join(walks, ["state", "filter"]).select("part", "filter_order", "step", *figures)
+    return per_edge.withColumn("shapley", share).join(walks, ["state", "filter"]).select("part", "filter_order", "step", *figures)
 
 
 def document_filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
