@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.json import json_boolean, json_integer, json_number, json_string
+from eventlake.functions.keys import shard_name
 from eventlake.plans.landing import source_events, with_payload
 from eventlake.plans.zones import Lake
-from eventlake.session import fresh_dir
-from eventlake.sinks.parquet import write_partitioned
-from eventlake.functions.keys import shard_name
+from eventlake.sinks.parquet import clustered
 from eventlake.sources.tables import read_table
 from eventlake.sources.zones import ZONE_PARTITIONS
 
@@ -109,15 +108,11 @@ def typed_value(doc: Column, field: str, field_type: str) -> Column:
 def typed_datasets(events: DataFrame, kinds: DataFrame, declared: DataFrame, root: str, parallel_writes: int = 8) -> DataFrame:
     """Write one dataset per kind with a typed ``payload`` and the original ``line``; summary rows back.
 
-    The events are computed once and staged by kind; each dataset is then written from its own part.
+    The events are computed and shuffled once; each dataset is then written from its own part.
     The payload is a struct of the kind's declared fields, or a map from field to text for kinds
     without a declaration. A registered kind without events writes no files and has 0 rows.
     """
     spark = events.sparkSession
-    stage = fresh_dir(spark, "typed-stage")
-    named = events.withColumn("dataset", shard_name(*KIND))
-    named.hint("rebalance", "dataset").write.partitionBy("dataset").parquet(stage)
-    staged = spark.read.schema(named.schema).parquet(stage)
     fields: dict[int, dict[str, str]] = {}
     for f in declared.select("kind_id", "field", "field_type").distinct().orderBy("field", "field_type").collect():
         fields.setdefault(f["kind_id"], {}).setdefault(f["field"], f["field_type"])
@@ -125,21 +120,22 @@ def typed_datasets(events: DataFrame, kinds: DataFrame, declared: DataFrame, roo
     for k in kinds.select("kind_id", *KIND).distinct().orderBy("kind_id").collect():
         ids.setdefault((k["domain"], k["event_type"]), k["kind_id"])
 
-    def publish(kind: Row) -> tuple:
+    def publish(together: DataFrame, kind: Row) -> tuple:
         kind_id = ids.get((kind["domain"], kind["event_type"]))
         own = fields.get(kind_id, {})
         payload = F.try_variant_get("doc", "$.data", "map<string,string>")
         if own:
             payload = F.struct(*[typed_value(F.col("doc"), f, t).alias(f) for f, t in own.items()])
-        typed = with_payload(staged.where(F.col("dataset") == kind["dataset"])).select(
+        typed = with_payload(together.where(F.col("dataset") == kind["dataset"])).select(
             "event_id", "timestamp", *KIND, payload.alias("payload"), "line", *ZONE_PARTITIONS
         )
-        write_partitioned(typed, f"{root}/{kind['dataset']}", ZONE_PARTITIONS, mode="overwrite")
+        typed.write.mode("overwrite").partitionBy(*ZONE_PARTITIONS).parquet(f"{root}/{kind['dataset']}")
         return kind_id, kind["domain"], kind["event_type"], typed.schema["payload"].dataType.simpleString(), kind["rows"]
 
-    found = staged.groupBy("dataset", *KIND).agg(F.count(F.lit(1)).alias("rows")).collect()
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        published = list(pool.map(publish, found))
+    with clustered(events.withColumn("dataset", shard_name(*KIND)), ["dataset", *ZONE_PARTITIONS]) as together:
+        found = together.groupBy("dataset", *KIND).agg(F.count(F.lit(1)).alias("rows")).collect()
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            published = list(pool.map(lambda kind: publish(together, kind), found))
     seen = {(r["domain"], r["event_type"]) for r in found}
     silent = [(kind_id, *kind, None, 0) for kind, kind_id in ids.items() if kind not in seen]
     return spark.createDataFrame(published + silent, "kind_id int, domain string, event_type string, payload_type string, rows bigint")

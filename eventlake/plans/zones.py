@@ -12,6 +12,7 @@ session's shared checkpoint folder. Everything returned is read back from disk.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from eventlake.plans.landing import keep_latest_version, parsed_once, valid_line
 from eventlake.session import fresh_dir, materialize
 from eventlake.sinks.parquet import SAVE_MODES, write_partitioned, write_sharded
 from eventlake.sources.tables import landing_lines
-from eventlake.sources.zones import EVENT_COLUMNS, EVENT_SCHEMA, ZONE_PARTITIONS, read_zone
+from eventlake.sources.zones import EVENT_COLUMNS, EVENT_SCHEMA, ZONE_PARTITIONS, dataset_names, read_zone
 
 SHARD_KEYS = ["domain", "event_type"]
 
@@ -91,18 +92,18 @@ def publish(raw: DataFrame, lake: Lake, mode: str = "overwrite") -> dict[str, in
     return write_sharded(raw, lake.trusted, SHARD_KEYS, ZONE_PARTITIONS, mode=mode)
 
 
-def read_trusted(spark: SparkSession, lake: Lake, shards: list[str]) -> DataFrame:
-    """The trusted datasets of ``shards`` as one DataFrame with a ``shard`` column."""
-    parts = [
-        read_zone(spark, f"{lake.trusted}/{name}").withColumn("shard", F.lit(name))
-        for name in sorted(shards)
-    ]
+def read_trusted(spark: SparkSession, lake: Lake, shards: list[str] | None = None) -> DataFrame:
+    """The trusted datasets of ``shards``, or all of them, as one DataFrame with a ``shard`` column."""
+    names = dataset_names(spark, lake.trusted) if shards is None else sorted(shards)
+    parts = [read_zone(spark, f"{lake.trusted}/{name}").withColumn("shard", F.lit(name)) for name in names]
     if not parts:
         return spark.createDataFrame([], EVENT_SCHEMA).withColumn("shard", F.lit(None).cast("string"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def trusted_columns(trusted: DataFrame) -> DataFrame:
+    """The trusted zone's rows, place first."""
+    return trusted.select("shard", *ZONE_PARTITIONS, *[c for c in EVENT_COLUMNS if c not in ZONE_PARTITIONS])
 
 
 def trusted_zone_publish(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -110,9 +111,7 @@ def trusted_zone_publish(spark: SparkSession, source_dir: str, lake_root: str |
     lake = Lake.at(spark, lake_root)
     ingest(landing_lines(spark, source_dir), lake)
     shards = publish(read_zone(spark, lake.raw), lake)
-    return read_trusted(spark, lake, list(shards)).select(
-        "shard", *ZONE_PARTITIONS, *[c for c in EVENT_COLUMNS if c not in ZONE_PARTITIONS]
-    )
+    return trusted_columns(read_trusted(spark, lake, list(shards)))
 
 
 def lake_end_to_end(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

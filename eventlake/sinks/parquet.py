@@ -6,22 +6,23 @@
   Integral keys are zero-padded text first, and rows are rebalanced on the keys so each
   directory gets few, evenly sized files (AQE splits a hot directory over several tasks).
 * :func:`write_sharded` writes one dataset per key combination under ``<root>/<name>``,
-  named by :func:`~eventlake.functions.keys.shard_name`. The input is staged once, split by
-  shard, in the shared folder; every shard is then written from its own staged part, so
-  the source is computed once whatever the number of shards and each shard's write reads only
-  its own rows. The save mode applies per shard: shards absent from the input are untouched,
+  named by :func:`~eventlake.functions.keys.shard_name`. Rows are shuffled once, so that those of
+  a dataset and day lie together, and kept in Spark's cache while each dataset is written from
+  its own part. The save mode applies per shard: shards absent from the input are untouched,
   and the shared root itself is never overwritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.keys import pad_partition_keys, shard_name
-from eventlake.session import fresh_dir
 
 SAVE_MODES = ("error", "overwrite", "append", "ignore")
 SHARD_COLUMN = "shard"
@@ -56,6 +57,20 @@ def write_partitioned(
     return path
 
 
+@contextmanager
+def clustered(df: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
+    """``df`` shuffled once so that rows with equal ``keys`` lie together, cached while the block runs.
+
+    For jobs that write many datasets from one input: a filter on the first keys skips cached batches
+    by their value ranges, and a lost block is computed again from the input.
+    """
+    together = df.hint("rebalance", *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield together
+    finally:
+        together.unpersist()
+
+
 def write_sharded(
     df: DataFrame,
     root: str,
@@ -63,26 +78,26 @@ def write_sharded(
     partition_by: list[str],
     mode: str = "overwrite",
     parallel_writes: int = 8,
+    dynamic_overwrite: bool = False,
 ) -> dict[str, int]:
-    """Write one partitioned dataset per combination of ``shard_by`` values.
+    """Write one dataset per combination of ``shard_by`` values, partitioned if ``partition_by`` names columns.
 
-    Returns ``{shard name: rows}``.
+    With ``dynamic_overwrite`` an overwrite replaces only the partitions present in ``df``. Returns
+    ``{shard name: rows}``.
     """
-    spark = df.sparkSession
-    named = pad_partition_keys(df, partition_by).withColumn(SHARD_COLUMN, shard_name(*shard_by))
-    stage = fresh_dir(spark, "shard-stage")
-    named.hint("rebalance", SHARD_COLUMN, *partition_by).write.partitionBy(SHARD_COLUMN).parquet(stage)
-    staged = spark.read.schema(named.schema).parquet(stage)
-    sizes = {
-        r[SHARD_COLUMN]: r["rows"]
-        for r in staged.groupBy(SHARD_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
-        .toLocalIterator()
-    }
-
-    def publish(name: str) -> None:
-        part = staged.where(F.col(SHARD_COLUMN) == name).drop(SHARD_COLUMN)
-        write_partitioned(part, f"{root.rstrip('/')}/{name}", partition_by, mode)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(sizes)))) as pool:
-        list(pool.map(publish, sorted(sizes)))
+    if mode not in SAVE_MODES:
+        raise ValueError(f"unknown save mode {mode!r}; use one of {SAVE_MODES}")
+    helper = f"__{SHARD_COLUMN}"
+    named = pad_partition_keys(df, partition_by).withColumn(helper, shard_name(*shard_by))
+    with clustered(named, [helper, *partition_by]) as together:
+        sizes = {r[helper]: r["count"] for r in together.groupBy(helper).count().toLocalIterator()}
+
+        def publish(name: str) -> None:
+            writer = together.where(F.col(helper) == name).drop(helper).write.mode(mode).partitionBy(*partition_by)
+            if dynamic_overwrite:
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(f"{root.rstrip('/')}/{name}")
+
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            list(pool.map(publish, sorted(sizes)))
     return sizes
