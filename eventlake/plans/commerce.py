@@ -172,15 +172,22 @@ def price_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices_at_order_time(source_events(spark, source_dir))
 
 
-def revenue(events: DataFrame) -> DataFrame:
+def successful_payments(events: DataFrame) -> DataFrame:
+    """Payments that went through, with their ``day``, ``currency`` and ``amount``; other columns stay."""
     payments = events_of(events, "shop", "payment")
     amount = json_number(F.col("doc"), "$.data.amount")
     ok = payments.where(
         (json_string(F.col("doc"), "$.data.status") == "succeeded") & F.col("event_time").isNotNull() & amount.isNotNull()
     )
-    return ok.groupBy(
-        F.to_date(F.col("event_time")).alias("day"), json_string(F.col("doc"), "$.data.currency").alias("currency")
-    ).agg(F.sum(amount).alias("revenue"), F.count(F.lit(1)).alias("payments"))
+    return ok.withColumns(
+        {"day": F.to_date("event_time"), "currency": json_string(F.col("doc"), "$.data.currency"), "amount": amount}
+    )
+
+
+def revenue(events: DataFrame) -> DataFrame:
+    return successful_payments(events).groupBy("day", "currency").agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")
+    )
 
 
 def revenue_by_currency_day(spark: SparkSession, source_dir: str) -> DataFrame:

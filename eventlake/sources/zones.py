@@ -8,13 +8,13 @@ row's own ``timestamp``, of which the parts are prefixes.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.sources.files import files_under
+
 ZONE_PARTITIONS = ["year", "month", "day"]
 
 # the columns of an event row in the raw and trusted zones, partition columns last
@@ -61,16 +61,7 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str |
 
 def dataset_names(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly under ``root`` that hold data files, at any depth."""
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    # paths may differ in scheme and leading slashes; only the part after the root counts
-    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).strip("/")
-    name = F.regexp_extract("path", f"/{re.escape(bare)}/+([^/]+)/", 1)
-    return sorted(r[0] for r in files.select(name).distinct().collect())
+    return sorted(r[0] for r in files_under(spark, root).where("name LIKE '%/%'").select(F.split_part("name", F.lit("/"), F.lit(1))).distinct().collect())
 
 
 def read_zone(
