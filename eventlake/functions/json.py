@@ -12,12 +12,20 @@ SQL NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _JSON_WHITESPACE = " \t\r\n"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse in this session; the last value counts.
+
+    Such text is valid JSON, but Spark rejects it unless told otherwise.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def parse_document(text: Column) -> Column:
     """Parse JSON text to a VARIANT; NULL when the text is not valid JSON."""
     return F.try_parse_json(text)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.json import (
+    allow_repeated_keys,
     is_json_object_text,
     json_integer,
     json_string,
@@ -42,6 +43,7 @@ REJECT_NO_EVENT_ID = "no_event_id"
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the envelope fields and a ``reject_reason`` (NULL for valid lines) to landing lines."""
+    allow_repeated_keys(lines.sparkSession)
     doc = parse_document(F.col("line"))
     parsed = lines.withColumn("doc", doc)
     is_object = is_json_object_text(F.col("line"), F.col("doc"))
@@ -139,6 +141,7 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 def with_payload(events: DataFrame) -> DataFrame:
     """Add ``doc``, the event's JSON parsed as a VARIANT, for reading payload fields."""
+    allow_repeated_keys(events.sparkSession)
     return events.withColumn("doc", parse_document(F.col("line")))
 
 

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.json import json_boolean, json_integer, json_number, json_string
 from eventlake.functions.keys import shard_name
@@ -63,16 +64,33 @@ def payload_schema_per_kind(spark: SparkSession, source_dir: str) -> DataFrame:
     return payload_fields(source_events(spark, source_dir))
 
 
+def sorted_fields(declared: T.DataType) -> T.DataType:
+    """``declared`` with the fields of every struct in it sorted by name, as observed types have them."""
+    if isinstance(declared, T.ArrayType):
+        return T.ArrayType(sorted_fields(declared.elementType))
+    if isinstance(declared, T.StructType):
+        return T.StructType([T.StructField(f.name, sorted_fields(f.dataType)) for f in sorted(declared.fields, key=lambda f: f.name)])
+    return declared
+
+
+def comparable_types(declared: DataFrame) -> DataFrame:
+    """The registry's declared types (declared_type) next to their spelling with sorted fields (comparable)."""
+    types = [r[0] for r in declared.select("declared_type").where("declared_type LIKE '%struct<%'").distinct().collect()]
+    rows = [(t, sorted_fields(T.DataType.fromDDL(t)).simpleString()) for t in types]
+    return declared.sparkSession.createDataFrame(rows, "declared_type string, comparable string")
+
+
 def drift(observed: DataFrame, kinds: DataFrame, declared: DataFrame) -> DataFrame:
     seen = observed.join(kinds.select("kind_id", *KIND), KIND).select(
         "kind_id", "field", F.col("spark_type").alias("observed_type")
     )
     decl = declared.select("kind_id", "field", F.col("field_type").alias("declared_type")).distinct()
+    decl = decl.join(comparable_types(decl), "declared_type", "left")
     both = seen.join(decl, ["kind_id", "field"], "full")
     issue = (
         F.when(F.col("declared_type").isNull(), "undeclared")
         .when(F.col("observed_type").isNull(), "never_seen")
-        .when(F.col("declared_type") != F.col("observed_type"), "type_mismatch")
+        .when(F.coalesce("comparable", "declared_type") != F.col("observed_type"), "type_mismatch")
     )
     return both.select("kind_id", "field", issue.alias("issue"), "declared_type", "observed_type").where(
         F.col("issue").isNotNull()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 from eventlake.plans.landing import latest_events
 from eventlake.plans.payloads import payload_fields
@@ -91,6 +92,19 @@ def test_payload_drift_matches_brute_force(spark, data_dir):
             expected.add((*key, "undeclared", None, seen[key]))
         elif key not in seen:
             expected.add((*key, "never_seen", decl[key], None))
-        elif decl[key] != seen[key]:
+        elif sorted(re.split("[<>,]", decl[key])) != sorted(re.split("[<>,]", seen[key])):  # whatever the order of fields
             expected.add((*key, "type_mismatch", decl[key], seen[key]))
     assert {tuple(r) for r in drift(observed, kinds, declared).collect()} == expected
+
+
+def test_struct_fields_agree_in_any_order_at_any_depth(spark):
+    from eventlake.plans.payloads import drift
+
+    kinds = spark.createDataFrame([(1, "d", "t")], "kind_id int, domain string, event_type string")
+    seen = "array<struct<a:struct<x:bigint,y:string>,b:bigint>>"
+    observed = spark.createDataFrame([("d", "t", f, seen, 1) for f in "pqr"], "domain string, event_type string, field string, spark_type string, rows_present long")
+    declared = spark.createDataFrame(
+        [(1, "p", "array<struct<b:bigint,a:struct<y:string,x:bigint>>>"), (1, "q", "array<struct<b:bigint,a:struct<y:bigint,x:string>>>"), (1, "r", seen)],
+        "kind_id int, field string, field_type string",
+    )
+    assert [(r.field, r.issue) for r in drift(observed, kinds, declared).collect()] == [("q", "type_mismatch")]
