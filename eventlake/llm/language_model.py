@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import stored
+from eventlake.llm.samples import distinct_sample, most_frequent
 from eventlake.llm.windows import Words, fingerprints, mix
 from eventlake.sources.tables import read_table
 
@@ -167,7 +168,7 @@ def fit_weights(training: DataFrame, mixer, text_col: str = "text") -> np.ndarra
     texts = training.select(F.col(text_col).alias("text"))
     weights = mixer().first_weights()
     size = 8 * len(weights) * (len(weights) + 1)
-    start = [r[0] for r in texts.orderBy(F.xxhash64("text")).limit(START_TEXTS).collect()]
+    start = distinct_sample(texts, "text", START_TEXTS)
     for _ in range(START_STEPS):
         weights = _newton_step(weights, sum((mixer().slopes(t, weights) for t in start), np.zeros(size)))
     for _ in range(WEIGHT_STEPS):
@@ -227,7 +228,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     sc = docs.sparkSession.sparkContext
     counts = stored(word_counts(training, text_col), "word-counts")
     tokens, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
+    top = most_frequent(counts, COMMON_WORDS).toPandas().sort_values("word")
     models = sc.broadcast((top["word"].to_numpy(dtype=np.int64), top["n"].to_numpy(dtype=float), ContextMixer(context_counts(training, text_col))))
     weights = fit_weights(training, lambda: models.value[2], text_col)
 

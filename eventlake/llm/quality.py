@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import stored
+from eventlake.llm.samples import labelled_sample
 from eventlake.sources.tables import read_table
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -61,10 +62,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int =
 class FormClassifier:
     """A logistic classifier over the measures of ``form``."""
 
-    def __init__(self, labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most: int = TRAINING_ROWS):
-        """Fit on ``labelled``, or on ``most`` of its rows, chosen by a hash of the text."""
+    def __init__(self, labelled: DataFrame, text_col: str = "text", label_col: str = "quality"):
+        """Fit on ``labelled``; of its texts only the measures reach the driver. See :func:`labelled_documents`."""
         rows = np.array(
-            labelled.filter(F.col(label_col).isNotNull()).orderBy(F.xxhash64(text_col)).limit(most)
+            labelled.filter(F.col(label_col).isNotNull())
             .select(F.col(label_col).cast("double"), *form(F.col(text_col))).toPandas(), dtype=float,
         ).reshape(-1, len(form(F.lit(""))) + 1)
         x, y = rows[:, 1:], rows[:, 0]
@@ -134,7 +135,8 @@ def judge(docs: DataFrame, classifier: FormClassifier, host_col: str = "source",
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
+    """Documents with their ``quality``, about ``TRAINING_ROWS`` at most, for fitting a classifier."""
+    return labelled_sample(docs, labels, "quality", TRAINING_ROWS)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Shards of a corpus that are balanced in bytes, tokens and rows at once.
 
-Equal texts form a group and stay together. Groups are gathered into a fixed number of bundles,
-and vector bin packing places each bundle in the shard where the dot product of its demand with
-the shard's residual capacity is highest. A group larger than a bundle's fair share is split by
-document, so no text can fill a shard on its own.
+Equal texts form a group and stay together. Vector bin packing places each group in the shard where the dot
+product of its demand with the shard's residual capacity is highest. Small groups are packed in a fixed number of
+bundles, so the packing sees a bounded number of items. Only a group that no shard can hold is split, into as many
+parts as there are shards.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ def assign_shards(docs: DataFrame, shards: int = 24, bundles_per_shard: int = 25
     """Place every row of ``docs`` in a shard and number the rows of each shard from 0.
 
     Returns id, ``size`` (UTF-8 bytes plus 8 for the id), ``tokens``, ``text_crc32``, ``shard`` and
-    ``slot``. NULL texts have no bytes. Only the sums of the ``shards * bundles_per_shard``
-    bundles reach the driver. Rows with equal id and text get neighbouring slots.
+    ``slot``. NULL texts have no bytes and count as empty ones. Rows with equal id and text get neighbouring slots.
+    Only sums reach the driver, of at most ten times ``shards * bundles_per_shard`` cells: a bundle or group is
+    numbered in cells of about a bundle's share, so that no task has to order a large group.
     """
     spark, count = docs.sparkSession, shards * bundles_per_shard
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -54,28 +55,33 @@ def assign_shards(docs: DataFrame, shards: int = 24, bundles_per_shard: int = 25
     measured = spark.read.parquet(measured_at)
     total = measured.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
     share = [max((x or 0) / count, 1) for x in total]
-    # a group above a bundle's share in any dimension is split; fewer than 3 * count groups can be
+    # a group above a bundle's share in any dimension is packed alone; fewer than 3 * count groups can be
     weight = F.greatest(F.sum("size") / share[0], F.sum("tokens") / share[1], F.count("*") / share[2])
     large = (
-        measured.groupBy("text_key").agg(weight.alias("weight"), F.count("*").alias("members"))
-        .filter("weight > 1 AND members > 1")
-        .select("text_key", F.ceil(F.col("weight") * 2).alias("parts"))
+        measured.groupBy("text_key").agg(weight.alias("weight"))
+        .filter("weight > 1")
+        .select("text_key", F.when(F.col("weight") > bundles_per_shard, shards).otherwise(1).alias("parts"), F.ceil("weight").alias("cells"))
     )
-    part = F.when(F.col("parts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
+    alone = F.col("parts").isNotNull()
+    part = F.pmod(F.xxhash64("id", F.lit(1)), "parts")
+    bundle = F.pmod(F.xxhash64("text_key"), F.lit(count))
     measured.join(F.broadcast(large), "text_key", "left").select(
-        "id", "size", "tokens", "text_crc32", F.pmod(F.xxhash64("text_key", part), F.lit(count)).cast("int").alias("bundle")
+        "id", "size", "tokens", "text_crc32",
+        F.when(alone, F.concat_ws("/", "text_key", part)).otherwise(bundle.cast("string")).alias("item"),
+        F.when(alone, F.pmod(F.xxhash64("id", F.lit(2)), "cells")).otherwise(0).alias("cell"),
     ).write.parquet(bundled_at)
     bundled = spark.read.parquet(bundled_at)
-    sums = bundled.groupBy("bundle").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")).toPandas().sort_values("bundle")
-    sums["shard"] = pack(sums[DEMANDS].to_numpy(dtype=float).reshape(-1, 3), shards)
+    cells = bundled.groupBy("item", "cell").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
+    sums = cells.toPandas().sort_values(["item", "cell"])
+    items = sums.groupby("item", sort=True)[DEMANDS].sum()
+    sums["shard"] = sums["item"].map(dict(zip(items.index, pack(items.to_numpy(dtype=float).reshape(-1, 3), shards))))
     sums["first_slot"] = sums.groupby("shard")["rows"].cumsum() - sums["rows"]
-    places = spark.createDataFrame(
-        [tuple(map(int, x)) for x in sums[["bundle", "shard", "first_slot"]].to_numpy()], "bundle int, shard int, first_slot long"
-    )
-    order = Window.partitionBy("bundle").orderBy("id", "text_crc32")
+    rows = [(item, int(cell), int(shard), int(first)) for item, cell, shard, first in sums[["item", "cell", "shard", "first_slot"]].itertuples(index=False)]
+    places = spark.createDataFrame(rows, "item string, cell long, shard int, first_slot long")
+    order = Window.partitionBy("item", "cell").orderBy("id", "text_crc32")
     return (
         bundled.withColumn("nth", F.row_number().over(order) - 1)
-        .join(F.broadcast(places), "bundle")
+        .join(F.broadcast(places), ["item", "cell"])
         .select(F.col("id").alias(id_col), "size", "tokens", "text_crc32", "shard", (F.col("first_slot") + F.col("nth")).alias("slot"))
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.quality import fit_logistic
+from eventlake.llm.samples import labelled_sample
 from eventlake.sources.tables import read_table
 
 #: Letters that a sign may stand for in disguised words.
@@ -127,10 +129,12 @@ def features(form: str) -> list[str]:
 class ToxicityScorer:
     """Scores texts from 0 to 1 by the disguise-free words that mark toxic documents."""
 
-    def __init__(self, labelled: DataFrame, model: np.ndarray, most: int = TRAINING_ROWS):
-        """Fit on ``labelled`` (text, toxic), or on ``most`` of its rows, chosen by a hash of the text."""
+    def __init__(self, labelled: DataFrame, model: np.ndarray):
+        """Fit on ``labelled`` (text, toxic), which goes to the driver; take a sample of a large table."""
         self.model = model
-        rows = labelled.filter("toxic IS NOT NULL").orderBy(F.xxhash64("text")).limit(most).select("text", "toxic").toPandas()
+        rows = labelled.filter("toxic IS NOT NULL").select("text", "toxic").toPandas()
+        # which texts give word weights must not depend on the order of partitions
+        rows = rows.iloc[np.argsort([crc32((t or "").encode()) for t in rows["text"]], kind="stable")]
         texts, toxic = rows["text"].tolist(), rows["toxic"].to_numpy(dtype=float)
         reader, counts = WordReader(model), (Counter(), Counter())
         for number, (text, label) in enumerate(zip(texts, toxic)):
@@ -188,6 +192,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document; one in five is held out from learning labels."""
     docs = read_table(spark, source_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = read_table(spark, source_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    scorer = ToxicityScorer(docs.select("doc_id", "text").join(labels, "doc_id"), letter_trigrams(docs))
+    labels = read_table(spark, source_dir, "labels").filter(~held_out)
+    scorer = ToxicityScorer(labelled_sample(docs, labels, "toxic", TRAINING_ROWS), letter_trigrams(docs))
     return score_toxicity(docs, scorer).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
