@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import stored
-from eventlake.llm.samples import distinct_sample, most_frequent
+from eventlake.llm.samples import hashed_sample, most_frequent
 from eventlake.llm.windows import Words, fingerprints, mix
 from eventlake.sources.tables import read_table
 
@@ -168,7 +168,7 @@ def fit_weights(training: DataFrame, mixer, text_col: str = "text") -> np.ndarra
     texts = training.select(F.col(text_col).alias("text"))
     weights = mixer().first_weights()
     size = 8 * len(weights) * (len(weights) + 1)
-    start = distinct_sample(texts, "text", START_TEXTS)
+    start = hashed_sample(texts, "text", START_TEXTS)
     for _ in range(START_STEPS):
         weights = _newton_step(weights, sum((mixer().slopes(t, weights) for t in start), np.zeros(size)))
     for _ in range(WEIGHT_STEPS):

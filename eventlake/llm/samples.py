@@ -23,12 +23,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def distinct_sample(rows: DataFrame, column: str, most: int) -> list:
-    """About ``most`` values of ``column``, or fewer if some repeat, chosen by their hash and in its order."""
-    share = int(BUCKETS * min(1.0, most / max(1, rows.count())))
+def hashed_sample(rows: DataFrame, column: str, most: int) -> list:
+    """The ``most`` values of ``column`` with the smallest hashes, in their order; all if there are no more.
+
+    A value that repeats counts each time but is sent to the driver once.
+    """
     key = F.xxhash64(column)
-    chosen = rows.filter(F.pmod(key, F.lit(BUCKETS)) < share).groupBy(key.alias("key")).agg(F.first(column))
-    return [value for _, value in sorted(chosen.collect(), key=lambda row: row[0])]
+    share = min(1.0, 2 * most / max(1, rows.count()))  # hashes of twice as many rows, in case small ones are rare
+    chosen = rows.filter(key < int(2**63 * (2 * share - 1)) if share < 1 else F.lit(True)).groupBy(key.alias("key"))
+    found = []
+    for _, value, times in sorted(chosen.agg(F.first(column), F.count("*")).collect(), key=lambda row: row[0]):
+        found += [value] * min(times, most - len(found))
+    return found
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:

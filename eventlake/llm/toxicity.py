@@ -39,6 +39,7 @@ STOPS = ".,;:?\"'()[]"
 TRAINING_ROWS = 15_000
 LEAST_EVIDENCE = 12.0
 LETTERS = 64
+LETTERS_AT_ONCE = 1_000_000
 
 
 def letter_number(char: str) -> int:
@@ -58,13 +59,23 @@ def letter_trigrams(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     def count(batches):
         total = np.zeros(LETTERS**3, dtype=np.int64)
+
+        def add(texts: list[bytes]) -> None:
+            # two blanks part the texts; pieces of bounded size overlap by two letters
+            joined = b"".join(b"  " + text for text in texts) + b"  "
+            for start in range(0, len(joined) - 2, LETTERS_AT_ONCE):
+                code = _NUMBERS[np.frombuffer(joined[start : start + LETTERS_AT_ONCE + 2], dtype=np.uint8)]
+                np.add(total, np.bincount((code[:-2] * LETTERS + code[1:-1]) * LETTERS + code[2:], minlength=LETTERS**3), out=total)
+
         for batch in batches:
-            codes = []
+            texts, size = [], 0
             for text in batch.column("text"):
-                code = _NUMBERS[np.frombuffer((text.as_py() or "").encode("latin-1", "replace"), dtype=np.uint8)]
-                codes.append(np.append(code, [0, 0]))
-            joined = np.concatenate([[0, 0], *codes])
-            total += np.bincount((joined[:-2] * LETTERS + joined[1:-1]) * LETTERS + joined[2:], minlength=LETTERS**3)
+                texts.append((text.as_py() or "").encode("latin-1", "replace"))
+                size += len(texts[-1])
+                if size > LETTERS_AT_ONCE:
+                    add(texts)
+                    texts, size = [], 0
+            add(texts)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["trigram", "n"])
 
