@@ -23,7 +23,8 @@ def time_slice(
     Text columns are parsed with :func:`event_time`, so a noon bound cuts the day at noon in
     any accepted layout; NULL or unparseable times are never selected. When the data is
     partitioned by calendar text (``year, month, day``), naming those columns adds a coarse
-    day filter that Spark applies to the directory listing before reading any file.
+    day filter that Spark applies to the directory listing before reading any file. That needs the columns as
+    stored; ``read_zone`` computes empty parts anew, which hides them from the listing.
     """
     field = df.schema[column].dataType
     value = F.col(column)

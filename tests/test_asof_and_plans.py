@@ -9,7 +9,7 @@ from eventlake.operators.asof import asof_join
 from eventlake.operators.slicing import time_slice
 from eventlake.plans.landing import latest_events
 from eventlake.plans.zones import Lake, ingest
-from eventlake.sources.zones import read_zone
+from eventlake.sources.zones import EVENT_SCHEMA
 
 
 def test_asof_join_matches_brute_force(spark):
@@ -48,8 +48,8 @@ def test_latest_events_limit_rows_before_the_shuffle(spark, data_dir):
 def test_time_slice_reaches_the_scan(spark, data_dir, scratch):
     lake = Lake(scratch)
     ingest(spark.read.parquet(f"{data_dir}/sf0.001/landing_lines.parquet"), lake)
-    zone = read_zone(spark, lake.raw).withColumn("ts", F.col("timestamp").try_cast("timestamp_ntz"))
+    zone = spark.read.schema(EVENT_SCHEMA).parquet(lake.raw).withColumn("ts", F.col("timestamp").try_cast("timestamp_ntz"))
     sliced = time_slice(zone, "ts", "2024-04-10 12:00:00", "2024-04-20 12:00:00", ("year", "month", "day"))
     plan = _plan(sliced)
-    assert "PartitionFilters" in plan
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     assert "ReadSchema" in plan
