@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.session import fresh_dir
 
 
+#: Removes a query's shuffle files as soon as it ends. A stored table is read back from its own files.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back, which cuts its lineage."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_dir(spark, label), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once all that was derived from them is stored itself."""
+    for table in tables:
+        spark, folder = table.sparkSession, _folders.pop(table)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,6 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         lower = labels.join(near, "node").select("node", F.least("component", "near").alias("via"), F.col("component").alias("old"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
         after = stored(lower.join(jump, "via", "left").select("node", F.least("via", "further").alias("component"), "old"), "labels")
-        labels = after.select("node", "component")
+        discard(labels)
+        labels = after
         if after.filter("component <> old").isEmpty():
-            return labels
+            discard(edges)
+            return after.select("node", "component")

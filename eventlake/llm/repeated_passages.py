@@ -4,8 +4,9 @@ A passage recurs if ``WINDOW`` consecutive words of it start anywhere else. Thre
 
 1. Every window has one anchor, the least fingerprint among its 8-word phrases. Equal windows have
    equal anchors, so only windows whose anchor recurs can recur themselves. Neighbours mostly share
-   an anchor and count once, except where a text repeats itself.
-2. These windows are counted. The ones that recur are confirmed and joined into passages.
+   an anchor and form a run. Where the whole stretch of a run recurs, so do all its windows.
+2. Runs with the same anchor but other words around it may still share some windows. One run of each
+   such stretch has its windows counted. All that recur are joined into passages.
 3. The passages are compiled into Aho-Corasick automata, one for each shard of documents, which
    holds just what the shard's documents can contain. Streaming the documents through their
    automaton locates every occurrence, and all words of an occurrence go.
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.components import stored
+from eventlake.llm.components import discard, stored
 from eventlake.llm.windows import Words, sliding_min
 from eventlake.sources.tables import read_table
 
@@ -49,37 +50,41 @@ def repeated_places(windows: np.ndarray) -> np.ndarray:
     return order[1:][windows[order[1:]] == windows[order[:-1]]]
 
 
+def _columns(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """One batch of the integer columns that were found text by text."""
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in (zip(*rows) if rows else [()] * len(names))], names)
+
+
 def _anchor_runs(batches):
-    """Each run of windows with the same anchor: the anchor, the text's key and the run's start.
+    """Each run of windows with the same anchor.
 
-    A run comes once more for every window that repeats within its text: text with a short period has
-    one anchor throughout, which would else seem to occur once.
+    Returns the anchor, a fingerprint of the run's whole stretch of words, the text's key, where the run
+    starts, its number of windows and whether one of them may repeat within the run (0 or 1).
     """
     for batch in batches:
-        out = [[np.zeros(0, np.int64)] for _ in range(3)]
+        rows = []
         for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
             words = Words(text.as_py())
             found = anchors(words)
             starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-            repeats = repeated_places(words.windows(WINDOW))
-            starts = np.concatenate([starts, starts[np.searchsorted(starts, repeats, side="right") - 1]])
-            for column, values in zip(out, (found[starts], np.full(len(starts), key), starts)):
-                column.append(values)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["anchor", "key", "start"])
+            ends = np.append(starts[1:], len(found))[: len(starts)]
+            inner = np.zeros(len(starts), np.int64)
+            inner[np.searchsorted(starts, repeated_places(words.windows(WINDOW)), side="right") - 1] = 1
+            stretches = words.stretches(starts, ends + WINDOW - 2).view(np.int64)
+            rows.append((found[starts], stretches, np.full(len(starts), key), starts, ends - starts, inner))
+        yield _columns(rows, ["anchor", "stretch", "key", "start", "n", "inner"])
 
 
 def _windows_of_runs(batches):
-    """The windows that belong to the listed runs of each text."""
+    """Every window of the listed runs (start, n, times) of each text."""
     for batch in batches:
-        out = [[np.zeros(0, np.int64)] for _ in range(3)]
-        for shard, key, text, starts in zip(*(batch.column(c).to_pylist() for c in ("shard", "key", "text", "starts"))):
-            words = Words(text)
-            found = anchors(words)
-            run = np.cumsum(np.diff(found, prepend=~found[:1]) != 0)
-            place = np.flatnonzero(np.isin(run, run[np.array(starts)]))
-            for column, values in zip(out, (words.windows(WINDOW).view(np.int64)[place], np.full(len(place), key), place)):
-                column.append(values)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["window", "key", "place"])
+        rows = []
+        for key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "counted"))):
+            windows = Words(text).windows(WINDOW).view(np.int64)
+            for run in runs:
+                place = np.arange(run["start"], run["start"] + run["n"])
+                rows.append((windows[place], np.full(len(place), key), place, np.full(len(place), run["times"])))
+        yield _columns(rows, ["window", "key", "start", "times"])
 
 
 class PassageAutomaton:
@@ -124,9 +129,9 @@ def _remove(rows: pd.DataFrame) -> Iterator[tuple]:
     """Stream one shard's documents through the automaton of its passages."""
     texts = [Words(t) for t in rows["text"]]
     passages, seen = [], set()
-    for text, places in zip(texts, rows["places"]):
+    for text, runs in zip(texts, rows["recurring"]):
         words = None
-        places = np.sort(np.asarray(places if places is not None else [], dtype=np.int64))
+        places = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.arange(r["start"], r["start"] + r["n"]) for r in (runs if runs is not None else []))]))
         for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
             if len(run):
                 words = words or text.data.split(b" ")
@@ -153,22 +158,35 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), key.alias("key"))
     kind = texts.schema["id"].dataType.simpleString()
-    runs = texts.select("key", "text").mapInArrow(_anchor_runs, "anchor long, key long, start long")
-    recurring = stored(runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
-    listed = stored(runs.join(recurring, "anchor").groupBy("key").agg(F.collect_set("start").alias("starts")), "runs")
+    runs = stored(texts.select("key", "text").mapInArrow(_anchor_runs, "anchor long, stretch long, key long, start long, n long, inner long"), "runs")
+    stretches = stored(
+        runs.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.max("inner").alias("inner"), F.min(F.struct("key", "start")).alias("first")),
+        "stretches",
+    )
+    shared = stretches.groupBy("anchor").agg((F.count("*") + F.max("inner") > 1).alias("mixed"), F.sum("times").alias("runs")).filter("mixed OR runs > 1")
+    # runs whose anchor recurs; of those that may share just some windows, one of each stretch is counted
+    listed = stored(
+        runs.join(stretches.join(shared, "anchor").select("anchor", "stretch", "times", "first", "mixed"), ["anchor", "stretch"])
+        .select("stretch", "key", "start", "n", "times", (F.col("mixed") & (F.col("first") == F.struct("key", "start"))).alias("counted")),
+        "listed-runs",
+    )
+    discard(runs, stretches)
+    counted = F.collect_set(F.when(F.col("counted"), F.struct("start", "n", "times"))).alias("counted")
     # texts without a recurring anchor are finished; the others are kept at hand for the next passes
-    marked = stored(texts.join(listed, "key", "left"), "marked")
-    size = marked.filter("starts IS NOT NULL").agg(F.sum(F.length("text"))).first()[0] or 0
+    marked = stored(texts.join(listed.groupBy("key").agg(counted), "key", "left"), "marked")
+    open_texts = marked.filter("counted IS NOT NULL")
+    size = open_texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("key", F.lit(7)), F.lit(max(1, size // SHARD_BYTES))).alias("shard")
-    open_texts = marked.filter("starts IS NOT NULL").withColumn("shard", shard)
-    windows = open_texts.select("shard", "key", "text", "starts").mapInArrow(_windows_of_runs, "window long, key long, place long")
-    windows = stored(windows, "windows")
-    confirmed = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    # one example of each recurring window in each shard is enough for its automaton
-    examples = (
-        windows.join(confirmed, "window").groupBy("window", shard).agg(F.min(F.struct("key", "place")).alias("first"))
-        .groupBy("first.key").agg(F.collect_set("first.place").alias("places"))
+    windows = stored(
+        open_texts.filter("size(counted) > 0").select("key", "text", "counted").mapInArrow(_windows_of_runs, "window long, key long, start long, times long"),
+        "windows",
     )
+    confirmed = windows.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window")
+    # one example of each recurring stretch or window in each shard is enough for its automaton
+    whole = listed.filter("times > 1").groupBy("stretch", shard).agg(F.min(F.struct("key", "start", "n")).alias("run"))
+    single = windows.filter("times = 1").join(confirmed, "window").groupBy("window", shard).agg(F.min(F.struct("key", "start", F.lit(1).cast("long").alias("n"))).alias("run"))
+    examples = stored(whole.select("run").unionByName(single.select("run")).groupBy("run.key").agg(F.collect_set(F.struct("run.start", "run.n")).alias("recurring")), "examples")
+    discard(listed, windows)
 
     def remove(frame: pd.DataFrame) -> pd.DataFrame:
         found = pd.DataFrame(_remove(frame), columns=["n_words", "n_removed", "kept_text"])
@@ -183,8 +201,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     result = f"id {kind}, n_words long, n_removed long, kept_text string"
-    finished = marked.filter("starts IS NULL").select("id", "text").mapInArrow(count, result)
-    searched = open_texts.join(examples, "key", "left").select("id", "shard", "text", "places").groupBy("shard").applyInPandas(remove, result)
+    finished = marked.filter("counted IS NULL").select("id", "text").mapInArrow(count, result)
+    searched = open_texts.join(examples, "key", "left").select("id", shard, "text", "recurring").groupBy("shard").applyInPandas(remove, result)
     return finished.unionByName(searched).withColumnRenamed("id", id_col)
 
 

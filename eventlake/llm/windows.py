@@ -51,13 +51,17 @@ class Words:
 
     def windows(self, size: int) -> np.ndarray:
         """A 64-bit fingerprint of every ``size`` consecutive words, in order."""
-        count = len(self) - size + 1
-        if count <= 0:
+        firsts = np.arange(max(0, len(self) - size + 1))
+        return self.stretches(firsts, firsts + size - 1)
+
+    def stretches(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """A 64-bit fingerprint of the words from each first to each last one, both included."""
+        if not len(firsts):
             return np.zeros(0, dtype=np.uint64)
         letters = np.frombuffer(self.data, dtype=np.uint8)
         if self._sums is None:
             self._sums = running_sums(letters)
-        return fingerprints(letters, self.starts[:count], self.ends[size - 1 :], self._sums)
+        return fingerprints(letters, self.starts[firsts], self.ends[lasts], self._sums)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
