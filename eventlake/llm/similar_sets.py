@@ -12,12 +12,14 @@ a signature are first compared with one pivot, and only what stays apart is comp
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.components import connected_components, stored
+from eventlake.llm.components import connected_components, discard, stored
 from eventlake.llm.windows import Words, mix
 from eventlake.sources.tables import read_table
 
@@ -82,9 +84,12 @@ def possible_partners(texts: DataFrame) -> DataFrame:
     elements then stand among the first ``n // 4 + 1 + n // 16`` of both, at least ``m // 16 + 1`` of
     them, where ``m`` is the smallest size a partner can have.
     """
-    probes = texts.mapInArrow(_probe, "element long, key long, n long")
-    spread = probes.selectExpr("element", "key", "n", "min(key) OVER (PARTITION BY element) <> max(key) OVER (PARTITION BY element) AS shared")
-    return spread.filter("shared").groupBy("key", "n").agg(F.count("*").alias("shared")).filter("shared >= (3 * n div 4) div 16 + 1").select("key")
+    probes = stored(texts.mapInArrow(_probe, "element long, key long, n long"), "probes")
+    shared = stored(probes.groupBy("element").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("element"), "shared")
+    enough = probes.join(shared, "element").groupBy("key", "n").agg(F.count("*").alias("shared")).filter("shared >= (3 * n div 4) div 16 + 1")
+    found = stored(enough.select("key").distinct(), "likely")
+    discard(probes, shared)
+    return found
 
 
 def signatures(sets: DataFrame) -> DataFrame:
@@ -122,7 +127,12 @@ def signatures(sets: DataFrame) -> DataFrame:
         (y, j) -> struct(xxhash64(x.element, y.element) AS sig, c - i - j AS rest)))) ELSE array() END"""
     single = f"""CASE WHEN 4 * n > 3 * {boundary} THEN transform(slice(common, 1, room),
         (x, i) -> struct(x.element AS sig, c - i AS rest)) ELSE array() END"""
-    return ordered.selectExpr("key", "n", "usual", f"inline(concat({pairs}, {single}))").select("sig", "key", "n", "rest", "usual")
+    listed = ordered.selectExpr("key", "n", "usual", f"inline(concat({pairs}, {single}))").select("sig", "key", "n", "rest", "usual")
+    # a signature of one set only leads nowhere
+    met = listed.groupBy("sig").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("sig")
+    found = stored(listed.join(met, "sig"), "signatures")
+    discard(ordered)
+    return found
 
 
 def can_match(n: str, rest: str, m: str, other_rest: str) -> str:
@@ -142,14 +152,22 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def replaced(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """``successor`` stored in place of the ``table`` it was derived from."""
+    after = stored(successor, "labels")
+    discard(table)
+    return after
+
+
 def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` (node, component) after joining the components that ``links`` (a, b) connect."""
     ends = links.join(labels.selectExpr("node AS a", "component AS of_a"), "a").join(labels.selectExpr("node AS b", "component AS of_b"), "b")
     apart = stored(ends.filter("of_a <> of_b").selectExpr("of_a AS a", "of_b AS b").distinct(), "open-links")
-    if apart.isEmpty():
-        return labels
-    joined = connected_components(apart).selectExpr("node AS component", "component AS least")
-    return stored(labels.join(joined, "component", "left").selectExpr("node", "coalesce(least, component) AS component"), "labels")
+    if not apart.isEmpty():
+        joined = connected_components(apart).selectExpr("node AS component", "component AS least")
+        labels = replaced(labels, labels.join(joined, "component", "left").selectExpr("node", "coalesce(least, component) AS component"))
+    discard(apart)
+    return labels
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
@@ -159,15 +177,15 @@ def link_sets(sets: DataFrame) -> DataFrame:
     fall along such steps, so they never form a circle, and two jumps settle nearly all of them. Sets
     under one label are always connected; links that the turns left open are merged at the end.
     """
-    listed = stored(signatures(sets), "signatures")
-    labels = sets.selectExpr("key AS node", "key AS component")
-    links, turn = None, 0
+    listed = signatures(sets)
+    labels = stored(sets.selectExpr("key AS node", "key AS component"), "labels")
+    links, turn = [], 0
     while True:
         placed = listed.join(labels.withColumnRenamed("node", "key"), "key")
         ends = placed.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         apart = stored(placed.join(ends.select("sig"), "sig"), "apart")
         # every set meets a few pivots of other components at a time; the first are the most usual sets
-        order = "-double(usual)" if links is None else f"double(xxhash64(component, {turn}))"
+        order = "-double(usual)" if not links else f"double(xxhash64(component, {turn}))"
         rank = F.struct(
             F.expr(order).alias("o"), F.col("component").alias("other"), F.xxhash64("key", F.lit(turn)).alias("t"),
             F.col("key").alias("pivot"), F.col("n").alias("m"), F.col("rest").alias("pivot_rest"),
@@ -180,23 +198,28 @@ def link_sets(sets: DataFrame) -> DataFrame:
         )
         new = stored(similar(star, sets), "links")
         found = new.count()
-        links = new if links is None else links.union(new)
+        links.append(new)
         if found:
             of_a, of_b = (labels.selectExpr(f"node AS {x}", f"component AS of_{x}") for x in "ab")
             steps = new.join(of_a, "a").join(of_b, "b").groupBy("of_b").agg(F.min(F.struct(F.xxhash64("of_a", F.lit(turn)).alias("o"), "of_a")).alias("p"))
             steps = stored(steps.selectExpr("of_b AS component", "p.of_a AS next"), "steps")
             further = steps.selectExpr("component AS next", "next AS after")
             jumps = steps.join(further, "next", "left").selectExpr("component", "coalesce(after, next) AS next")
-            labels = stored(labels.join(jumps, "component", "left").selectExpr("node", "coalesce(next, component) AS component"), "labels")
+            labels = replaced(labels, labels.join(jumps, "component", "left").selectExpr("node", "coalesce(next, component) AS component"))
+            discard(steps)
             turn += 1
         if new.select("b").distinct().count() < PIVOT_GAIN * apart.select("key").distinct().count() or not found:
             break
-    labels = merge_labels(labels, links)
-    apart = apart.drop("component").join(labels.withColumnRenamed("node", "key"), "key")
-    left, right = (apart.select("sig", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "rest", "component"))) for side in "ab")
+        discard(apart)
+    labels = merge_labels(labels, reduce(DataFrame.union, links))
+    discard(listed, *links)
+    open_sets = apart.drop("component").join(labels.withColumnRenamed("node", "key"), "key")
+    left, right = (open_sets.select("sig", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "rest", "component"))) for side in "ab")
     rest = left.join(right, "sig").filter("component_a < component_b").filter(can_match("n_a", "rest_a", "n_b", "rest_b"))
     last = stored(similar(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets), "links")
-    return merge_labels(labels, last)
+    labels = merge_labels(labels, last)
+    discard(apart, last)
+    return labels
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,13 +234,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_type = texts.schema["id"].dataType.simpleString()
     described = stored(texts.mapInArrow(_describe, f"id {id_type}, n long, key long"), "sets")
     classes = stored(described.filter("n > 0").groupBy("key", "n").agg(F.min("id").alias("first")), "classes")
-    likely = classes.join(possible_partners(texts), "key").select(F.col("first").alias("id"), "key", "n")
+    partners = possible_partners(texts)
+    likely = classes.join(partners, "key").select(F.col("first").alias("id"), "key", "n")
     found = texts.join(likely, "id").select("key", "n", "text")
     sets = stored(found.mapInArrow(_elements, "key long, n long, elements array<long>").dropDuplicates(["key"]), "elements")
-    linked = link_sets(sets).withColumnRenamed("node", "key")
-    placed = classes.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    linked = link_sets(sets)
+    discard(sets, partners)
+    placed = classes.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     firsts = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = stored(placed.join(firsts, "component").select("key", "component_id"), "components")
+    discard(classes, linked)
     return described.join(named, "key", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
