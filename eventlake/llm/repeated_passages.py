@@ -125,22 +125,23 @@ class PassageAutomaton:
         return np.cumsum(marks[:-1]) > 0
 
 
+def _passages(texts: list[Words], recurring) -> Iterator[list[bytes]]:
+    """Passages that hold every recurring window of a shard once: later texts add what earlier ones lack."""
+    places = [np.unique(np.concatenate([np.zeros(0, np.int64), *(np.arange(r["start"], r["start"] + r["n"]) for r in (runs if runs is not None else []))])) for runs in recurring]
+    windows = [text.windows(WINDOW)[p] if len(p) else np.zeros(0, np.uint64) for text, p in zip(texts, places)]
+    first = np.zeros(sum(map(len, windows)), dtype=bool)
+    first[np.unique(np.concatenate(windows), return_index=True)[1]] = True
+    for text, p, new in zip(texts, places, np.split(first, np.cumsum([len(w) for w in windows])[:-1])):
+        if new.any():
+            words, p = text.data.split(b" "), p[new]
+            for run in np.split(p, np.flatnonzero(np.diff(p) > 1) + 1):
+                yield words[run[0] : run[-1] + WINDOW]
+
+
 def _remove(rows: pd.DataFrame) -> Iterator[tuple]:
     """Stream one shard's documents through the automaton of its passages."""
     texts = [Words(t) for t in rows["text"]]
-    passages, seen = [], set()
-    for text, runs in zip(texts, rows["recurring"]):
-        words = None
-        places = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.arange(r["start"], r["start"] + r["n"]) for r in (runs if runs is not None else []))]))
-        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
-            if len(run):
-                words = words or text.data.split(b" ")
-                passage = words[run[0] : run[-1] + WINDOW]
-                key = b" ".join(passage)
-                if key not in seen:
-                    seen.add(key)
-                    passages.append(passage)
-    automaton = PassageAutomaton(passages)
+    automaton = PassageAutomaton(list(_passages(texts, rows["recurring"])))
     for text in texts:
         gone = automaton.covered(text)
         kept = b" ".join(w for w, x in zip(text.data.split(b" "), gone) if not x) if gone.any() else text.data
