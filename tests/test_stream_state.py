@@ -5,6 +5,8 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from eventlake.sources.tables import LANDING_SCHEMA
 from eventlake.streaming import jobs, journal, lag
 
 BASE = 1_700_000_000
+LANDING = pa.schema([("file_name", "string"), ("line_no", "int32"), ("landed_at", pa.timestamp("us")), ("line", "string")])
 
 
 def _line(event_id, time, kind="login", domain="account", account=1, **data):
@@ -160,3 +163,13 @@ def test_version_lag_of_a_whole_feed(spark, data_dir):
         parts = [lag.seen_states(lines.where(F.pmod(F.hash("file_name"), F.lit(3)) == n)) for n in range(3)]
         got = lag.version_lags(parts[0].unionByName(parts[1]).unionByName(parts[2]))
         assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == _lags(lines)
+
+
+def test_many_small_files_are_taken_in_together(spark, scratch):
+    os.mkdir(f"{scratch}/many")
+    for n in range(40):
+        row = {"file_name": f"f{n}", "line_no": 1, "landed_at": dt.datetime(2024, 3, 5), "line": _line(f"e{n}", "2024-03-01T10:00:00")}
+        pq.write_table(pa.Table.from_pylist([row], LANDING), f"{scratch}/many/{n}.parquet")
+    jobs.incremental_ingest(spark, f"{scratch}/many", f"{scratch}/lake")
+    assert [name for name in os.listdir(f"{scratch}/lake/_checkpoints/raw/commits") if name.isdigit()] == ["0"]
+    assert spark.read.parquet(f"{scratch}/lake/raw/events").count() == 40
