@@ -57,7 +57,7 @@ def version_lags(states: DataFrame) -> DataFrame:
     )
 
 
-def stream_version_lag(spark: SparkSession, landing_dir: str, lake_root: str | None = None, files_per_batch: int = 32) -> DataFrame:
+def stream_version_lag(spark: SparkSession, landing_dir: str, lake_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Take in every landing file once and report the lags of all events seen so far."""
     lake = Lake.at(spark, lake_root)
     path = f"{lake.root}/derived/version_states"
