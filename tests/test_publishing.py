@@ -1,11 +1,14 @@
 """Save modes on a second write, and per-kind typed datasets."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from eventlake.functions.keys import shard_name_text
 from eventlake.plans.landing import source_events
 from eventlake.plans.payloads import kind_typed_datasets
 from eventlake.plans.zones import save_mode_outcomes
+from eventlake.sinks.parquet import write_partitioned
 from eventlake.sources.tables import read_table
 
 
@@ -42,3 +45,9 @@ def test_typed_datasets_hold_each_kind_with_declared_fields(spark, data_dir, scr
             assert field.dataType.simpleString() == declared[r.kind_id][field.name]
     logins = spark.read.parquet(f"{scratch}/typed/account.login")
     assert logins.where(F.col("payload.success").isNotNull()).count() > 0
+
+
+def test_rows_that_lie_together_are_not_shuffled_again(spark, scratch):
+    rows = spark.range(0, 30, 1, 3).withColumn("day", F.lit("01"))
+    write_partitioned(rows, f"{scratch}/days", ["day"], together=True)
+    assert len(list(Path(scratch, "days", "day=01").glob("part-*"))) == 3
