@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.functions.keys import shard_name_text
 from eventlake.operators.slicing import split_by_key
@@ -25,11 +26,13 @@ def events_per_team(events: DataFrame, kinds: DataFrame) -> DataFrame:
 def write_team_datasets(events: DataFrame, root: str) -> list[str]:
     """Write the events of each ``owner_team`` to a dataset of its own below ``root``; returns their paths.
 
-    Folder names are encoded, so teams that differ in a symbol or in case only stay apart.
+    Folder names are encoded, so teams that differ in a symbol or in case only stay apart. Events lie together by team
+    and day, so that a team with most of the events is written by many tasks.
     """
-    with clustered(events, ["owner_team"]) as together:
+    dated = events.withColumn("_day", F.substring("timestamp", 1, 10))
+    with clustered(dated, ["owner_team", "_day"]) as together:
         return [
-            write_parquet(part, f"{root}/{shard_name_text(values['owner_team'])}", "overwrite")
+            write_parquet(part.drop("_day"), f"{root}/{shard_name_text(values['owner_team'])}", "overwrite")
             for part, values in split_by_key(together, ["owner_team"])
         ]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.keys import shard_name_text
 from eventlake.plans.landing import source_events
 from eventlake.plans.payloads import kind_typed_datasets
+from eventlake.plans.teams import COLUMNS, write_team_datasets
 from eventlake.plans.zones import save_mode_outcomes
 from eventlake.sinks.parquet import write_partitioned
 from eventlake.sources.tables import read_table
@@ -51,3 +52,12 @@ def test_rows_that_lie_together_are_not_shuffled_again(spark, scratch):
     rows = spark.range(0, 30, 1, 3).withColumn("day", F.lit("01"))
     write_partitioned(rows, f"{scratch}/days", ["day"], together=True)
     assert len(list(Path(scratch, "days", "day=01").glob("part-*"))) == 3
+
+
+def test_the_events_of_one_team_are_written_by_several_tasks(spark, scratch):
+    day = F.date_format(F.date_add(F.lit("2024-03-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd")
+    values = {"owner_team": F.lit("shop"), "event_id": F.col("id").cast("string"), "timestamp": day, "data_id": F.col("id")}
+    events = spark.range(60).select(*(values.get(c, F.lit("x")).alias(c) for c in COLUMNS))
+    [path] = write_team_datasets(events, f"{scratch}/teams")
+    assert len(list(Path(path).glob("part-*"))) > 1
+    assert sorted(spark.read.parquet(path).collect()) == sorted(events.collect())
