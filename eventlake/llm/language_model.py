@@ -34,19 +34,31 @@ START_TEXTS, START_STEPS, WEIGHT_STEPS = 300, 8, 2
 #: Bytes of text that are scored side by side, about.
 BYTES_AT_ONCE = 4_000_000
 END = 0
+#: Log-odds count as this much at most, since more would overflow.
+MOST_ODDS = np.float32(80)
+
+
+def _slot(values: np.ndarray, bits: int) -> np.ndarray:
+    return mix(values) >> np.uint64(64 - bits)
+
+
+#: The slot of every two bytes.
+_TWO_BYTES = _slot(np.arange(1, 1 + (1 << 16), dtype=np.uint64), CONTEXT_BITS[0]).astype(np.int64)
 
 
 def contexts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text with an end mark, and the slot of each context for every byte."""
-    data = np.frombuffer((text or "").encode() + bytes([END]), dtype=np.uint8)
-    size = len(data)
-    before = np.concatenate([np.zeros(4, np.uint64), data.astype(np.uint64)])
-    two = before[3:-1] | before[2:-2] << np.uint64(8)
-    four = two | before[1:-3] << np.uint64(16) | before[:-4] << np.uint64(24)
+    padded = bytes(4) + (text or "").encode() + bytes([END])
+    data = np.frombuffer(padded, dtype=np.uint8)[4:]
+    # the four bytes before each one, the last of them lowest
+    four = np.ndarray(len(data), dtype=">u4", buffer=padded, strides=(1,)).astype(np.uint32)
     place = np.arange(len(data))
     start = np.concatenate([[0], np.maximum.accumulate(np.where(data <= 32, place + 1, 0))[:-1]])
-    keys = (mix(two + np.uint64(1)), mix(four + np.uint64(1)), mix(fingerprints(data, start, place)))
-    return data, np.stack([key >> np.uint64(64 - bits) for key, bits in zip(keys, CONTEXT_BITS)]).astype(np.int64)
+    slots = np.empty((len(CONTEXT_BITS), len(data)), dtype=np.int64)
+    slots[0] = _TWO_BYTES[four.astype(np.uint16)]
+    slots[1] = _slot(four + np.uint64(1), CONTEXT_BITS[1])
+    slots[2] = _slot(fingerprints(data, start, place), CONTEXT_BITS[2])
+    return data, slots
 
 
 def context_counts(docs: DataFrame, text_col: str = "text") -> list[np.ndarray]:
@@ -133,18 +145,23 @@ class ContextMixer:
         # texts still going on at each step, longest first, lie next to each other
         alive = len(texts) - np.searchsorted(np.sort(steps), np.arange(steps.max(initial=0)), side="right")
         first = np.cumsum([0, *alive])
-        laid = np.zeros((len(self.evidence), first[-1], REFINE_EVERY, 8), dtype=np.int8)
+        # bytes of a step lie apart and those of all texts together, eight small integers as one number
+        laid = np.zeros((len(self.evidence), REFINE_EVERY, first[-1]), dtype=np.int64)
         for rank, number in enumerate(order):
-            padded = np.zeros((len(laid), steps[number] * REFINE_EVERY, 8), dtype=np.int8)
-            padded[:, : sizes[number]] = found[number]
-            laid[:, first[: steps[number]] + rank] = padded.reshape(len(laid), -1, REFINE_EVERY, 8)
-        own = np.repeat(weights[:, None], len(texts), axis=1)
+            padded = np.zeros((len(laid), steps[number] * REFINE_EVERY), dtype=np.int64)
+            padded[:, : sizes[number]] = found[number].view(np.int64)[:, :, 0]
+            laid[:, :, first[: steps[number]] + rank] = padded.reshape(len(laid), -1, REFINE_EVERY).transpose(0, 2, 1)
+        laid = laid.view(np.int8)
+        # negative and for sixteenths, so that the sums are the log-odds against each bit
+        own = np.tile(weights / np.float32(-16), len(texts))
         total = np.zeros(len(texts))
-        for start, n in zip(first, alive):
-            part = laid[:, start : start + n].astype(np.float32) / np.float32(16)
-            against = _odds_against(np.einsum("cnrb,cnb->nrb", part, own[:, :n]))
-            total[:n] += np.log1p(against).sum(axis=(1, 2))
-            own[:, :n] += np.float32(RATE) * np.einsum("cnrb,nrb->cnb", part, against / (1 + against))
+        for start, n in zip((8 * first).tolist(), (8 * alive).tolist()):
+            part = laid[:, :, start : start + n].astype(np.float32)
+            against = np.einsum("crn,cn->rn", part, own[:, :n])
+            np.exp(np.minimum(against, MOST_ODDS, out=against), out=against)
+            total[: n // 8] += np.log1p(against).sum(axis=0).reshape(-1, 8).sum(axis=1)
+            against /= 1 + against
+            own[:, :n] -= np.float32(RATE) / np.float32(256) * np.einsum("crn,rn->cn", part, against)
         bits = np.empty(len(texts))
         bits[order] = total / np.log(2)
         return bits - 8 * (steps * REFINE_EVERY - sizes)  # each bit of padding cost one
@@ -152,7 +169,7 @@ class ContextMixer:
 
 def _odds_against(odds: np.ndarray) -> np.ndarray:
     """The odds against each bit that came, given its log-odds."""
-    return np.exp(np.minimum(-odds, np.float32(80)))  # more would overflow
+    return np.exp(np.minimum(-odds, MOST_ODDS))
 
 
 def _newton_step(weights: np.ndarray, slopes: np.ndarray) -> np.ndarray:
