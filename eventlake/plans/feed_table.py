@@ -49,15 +49,17 @@ def escaped(key: str) -> str:
 
 def leaves(found: T.StructType, document: Column, above: str = "") -> list[tuple[str, T.DataType, Column]]:
     """(path, type, value) of everything in ``document`` that isn't itself an object, an empty one included."""
-    entries = F.try_variant_get(document, "$", _OBJECT)
     out = []
     for field in found.fields:
-        value = F.element_at(entries, F.lit(field.name))
-        path = above + escaped(field.name)
+        path, kind = above + escaped(field.name), field.dataType.simpleString()
+        if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", field.name):
+            source, place = document, f"$.{field.name}"  # found without taking the whole object apart
+        else:
+            source, place = F.element_at(F.try_variant_get(document, "$", _OBJECT), F.lit(field.name)), "$"
         if isinstance(field.dataType, T.StructType):
-            out += leaves(field.dataType, value, f"{path}.")
+            out += leaves(field.dataType, F.try_variant_get(source, place, "variant"), f"{path}.")
         else:
-            out.append((path, field.dataType, F.try_variant_get(value, "$", field.dataType.simpleString())))
+            out.append((path, field.dataType, F.try_variant_get(source, place, kind)))
     return out
 
 
