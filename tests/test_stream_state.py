@@ -16,6 +16,7 @@ from eventlake.plans.profiles import count_hourly_windows
 from eventlake.plans.zones import Lake
 from eventlake.sources.tables import LANDING_SCHEMA
 from eventlake.streaming import jobs, journal, lag
+from eventlake.streaming.batches import STATE_PARTITIONS
 
 BASE = 1_700_000_000
 LANDING = pa.schema([("file_name", "string"), ("line_no", "int32"), ("landed_at", pa.timestamp("us")), ("line", "string")])
@@ -173,3 +174,17 @@ def test_many_small_files_are_taken_in_together(spark, scratch):
     jobs.incremental_ingest(spark, f"{scratch}/many", f"{scratch}/lake")
     assert [name for name in os.listdir(f"{scratch}/lake/_checkpoints/raw/commits") if name.isdigit()] == ["0"]
     assert spark.read.parquet(f"{scratch}/lake/raw/events").count() == 40
+
+
+def test_watermarked_counts_keep_their_state_in_few_partitions(spark, landing, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        counts = jobs.stream_watermarked_counts(spark, landing, f"{scratch}/lake", files_per_batch=1).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert counts
+    for operator in (0, 1):
+        kept = [f for f in os.listdir(f"{scratch}/lake/_checkpoints/watermarked/state/{operator}") if f.isdigit()]
+        assert len(kept) == STATE_PARTITIONS
