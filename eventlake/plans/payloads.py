@@ -20,7 +20,7 @@ from eventlake.functions.json import json_boolean, json_integer, json_number, js
 from eventlake.functions.keys import shard_name
 from eventlake.plans.landing import source_events, with_payload
 from eventlake.plans.zones import Lake
-from eventlake.sinks.parquet import clustered
+from eventlake.sinks.parquet import separated
 from eventlake.sources.tables import read_table
 from eventlake.sources.zones import ZONE_PARTITIONS
 
@@ -126,7 +126,7 @@ def typed_value(doc: Column, field: str, field_type: str) -> Column:
 def typed_datasets(events: DataFrame, kinds: DataFrame, declared: DataFrame, root: str, parallel_writes: int = 8) -> DataFrame:
     """Write one dataset per kind with a typed ``payload`` and the original ``line``; summary rows back.
 
-    The events are computed and shuffled once; each dataset is then written from its own part.
+    The events are computed and shuffled once; each dataset is then written from its own files.
     The payload is a struct of the kind's declared fields, or a map from field to text for kinds
     without a declaration. A registered kind without events writes no files and has 0 rows.
     """
@@ -150,7 +150,7 @@ def typed_datasets(events: DataFrame, kinds: DataFrame, declared: DataFrame, roo
         typed.write.mode("overwrite").partitionBy(*ZONE_PARTITIONS).parquet(f"{root}/{kind['dataset']}")
         return kind_id, kind["domain"], kind["event_type"], typed.schema["payload"].dataType.simpleString(), kind["rows"]
 
-    with clustered(events.withColumn("dataset", shard_name(*KIND)), ["dataset", *ZONE_PARTITIONS]) as together:
+    with separated(events.withColumn("dataset", shard_name(*KIND)), "dataset", ZONE_PARTITIONS) as together:
         found = together.groupBy("dataset", *KIND).agg(F.count(F.lit(1)).alias("rows")).collect()
         with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
             published = list(pool.map(lambda kind: publish(together, kind), found))

@@ -1,6 +1,9 @@
 """Merges into the raw zone: undated events, moved events, pruned reads; and strict line parsing."""
 
 import json
+import os
+from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from eventlake.plans.accounts import activity_sessions
 from eventlake.plans.incremental import merge_latest, partitions_of
 from eventlake.plans.landing import latest_events
 from eventlake.plans.zones import Lake
-from eventlake.sinks.parquet import write_sharded
+from eventlake.sinks.parquet import separated, write_sharded
 from eventlake.sources.tables import LANDING_SCHEMA, landing_lines
 from eventlake.sources.zones import EVENT_COLUMNS, EVENT_SCHEMA, read_zone
 
@@ -80,3 +83,15 @@ def test_any_number_of_keys_is_split_and_sharded(spark, scratch):
     df = spark.createDataFrame([("a", None, "2024"), ("b", "y", "2024"), ("b", "y", "2025")], "k string, v string, year string")
     assert {tuple(values.values()): part.count() for part, values in split_by_key(df, ["k", "v"])} == {("a", None): 1, ("b", "y"): 2}
     assert sorted(write_sharded(df, f"{scratch}/s", ["k"], ["year"]).values()) == [1, 2]
+
+
+def test_each_dataset_is_written_from_its_own_files(spark):
+    names = ["a.b", "%null", "7", "x=y"]
+    df = spark.createDataFrame([(name, f"2024-03-{day:02}", None if day % 2 else "") for name in names for day in range(1, 20)], "name string, day string, v string")
+    with separated(df, "name", ["day"]) as together:
+        assert Counter(together.collect()) == Counter(df.collect())
+        assert together.rdd.getNumPartitions() == len(names)
+        assert [together.where(F.col("name") == name).rdd.getNumPartitions() for name in names] == [1] * len(names)
+        folder = os.path.dirname(os.path.dirname(unquote(urlparse(together.inputFiles()[0]).path)))
+        assert os.path.exists(folder)
+    assert not os.path.exists(folder)
