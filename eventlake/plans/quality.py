@@ -144,6 +144,7 @@ def _type_ok(field_type: str):
 
 
 def validity(lines: DataFrame, kinds: DataFrame, fields: DataFrame) -> DataFrame:
+    """Rows checked and failed of every rule: on landing lines, on events and on payload fields."""
     parsed = parse_lines(lines)
     landing_rules = parsed.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -171,7 +172,11 @@ def validity(lines: DataFrame, kinds: DataFrame, fields: DataFrame) -> DataFrame
             F.struct(F.lit("unknown_kind").alias("rule"), F.col("rows").alias("rows_checked"), F.col("unknown").alias("rows_failed")),
         )).alias("r")
     ).select("r.*")
+    return landing_rules.unionByName(event_rules).unionByName(field_validity(events, kinds, fields))
 
+
+def field_validity(events: DataFrame, kinds: DataFrame, fields: DataFrame) -> DataFrame:
+    """The validity rules on payload fields alone; their names begin with the ``kind_id`` and a colon."""
     declared = fields.distinct()
     allowed_rules = declared.where(F.col("allowed_values").isNotNull()).select(
         "kind_id", "field", F.concat_ws(":", F.col("kind_id").cast("string"), "field").alias("rule"),
@@ -197,12 +202,11 @@ def validity(lines: DataFrame, kinds: DataFrame, fields: DataFrame) -> DataFrame
     counted = entries.join(rules, ["kind_id", "field"]).where(applies).groupBy("rule").agg(
         F.count(F.lit(1)).alias("rows_checked"), F.count_if(fails).alias("rows_failed")
     )
-    field_rules = rules.select("rule").distinct().join(counted, "rule", "left").select(
+    return rules.select("rule").distinct().join(counted, "rule", "left").select(
         "rule",
         F.coalesce(F.col("rows_checked"), F.lit(0)).cast("bigint").alias("rows_checked"),
         F.coalesce(F.col("rows_failed"), F.lit(0)).cast("bigint").alias("rows_failed"),
     )
-    return landing_rules.unionByName(event_rules).unionByName(field_rules)
 
 
 def validity_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,20 +330,19 @@ def scorecard(lines: DataFrame, kinds: DataFrame, fields: DataFrame, accounts: D
     valid = valid_lines(lines)
     events = keep_latest_version(valid)
     registry = kinds.select("kind_id", *KIND)
-    per_kind = events.join(registry, KIND).groupBy("kind_id").agg(F.count(F.lit(1)).alias("events"))
     delivered = valid.groupBy(*KIND, "event_id").agg(F.count(F.lit(1)).alias("copies")).join(registry, KIND).groupBy("kind_id").agg(
         F.count(F.lit(1)).alias("ids"), F.sum("copies").alias("lines")
     )
     comp = completeness(events, kinds, fields).where(F.col("kind_id").isNotNull()).groupBy("kind_id").agg(
         F.sum("rows_checked").alias("c_checked"), F.sum("rows_failed").alias("c_failed")
     )
-    rules = validity(lines, kinds, fields).where(F.col("rule").rlike(r"^\d+:"))
+    rules = field_validity(events, kinds, fields).where(F.col("rule").rlike(r"^\d+:"))
     val = rules.select(F.split("rule", ":")[0].cast("int").alias("kind_id"), "rows_checked", "rows_failed").groupBy(
         "kind_id"
     ).agg(F.sum("rows_checked").alias("v_checked"), F.sum("rows_failed").alias("v_failed"))
     conflicts = identity_conflicts(valid).select("event_id", F.lit(1).alias("_conflict"))
     cons = events.join(registry, KIND).join(conflicts, "event_id", "left").groupBy("kind_id").agg(
-        F.count(F.lit(1)).alias("k_checked"), F.count("_conflict").alias("k_failed")
+        F.count(F.lit(1)).alias("events"), F.count("_conflict").alias("k_failed")
     )
     timely = timeliness(events, kinds).select(
         "kind_id", F.col("rows_checked").alias("t_checked"), F.col("rows_late").alias("t_failed")
@@ -350,7 +353,6 @@ def scorecard(lines: DataFrame, kinds: DataFrame, fields: DataFrame, accounts: D
     status_kind = kinds.where((F.col("domain") == "account") & (F.col("event_type") == "status-change")).select("kind_id")
     card = (
         kinds.select("kind_id", *KIND)
-        .join(per_kind, "kind_id", "left")
         .join(delivered, "kind_id", "left")
         .join(comp, "kind_id", "left")
         .join(val, "kind_id", "left")
@@ -362,7 +364,7 @@ def scorecard(lines: DataFrame, kinds: DataFrame, fields: DataFrame, accounts: D
     scores = {
         "completeness": _score("c_failed", "c_checked"),
         "validity": _score("v_failed", "v_checked"),
-        "consistency": _score("k_failed", "k_checked"),
+        "consistency": _score("k_failed", "events"),
         "uniqueness": F.col("ids") / F.col("lines"),
         "timeliness": _score("t_failed", "t_checked"),
         "accuracy": _score("a_failed", "a_checked"),

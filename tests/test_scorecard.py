@@ -24,6 +24,9 @@ def test_redeliveries_lower_uniqueness_and_a_silent_kind_does_not_pass(spark):
         "kind_id int, field string, field_type string, required boolean, allowed_values array<string>",
     )
     accounts = spark.createDataFrame([], "account_id bigint, status string")
-    card = {r.event_type: r for r in scorecard(lines, kinds, fields, accounts).collect()}
+    scored = scorecard(lines, kinds, fields, accounts)
+    # rules that the card doesn't show cost a pass over all lines each
+    assert "corrupt_line" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    card = {r.event_type: r for r in scored.collect()}
     assert card["sent-twice"].uniqueness == 0.5 and card["sent-once"].uniqueness == 1.0
     assert card["silent"].events == 0 and card["silent"].uniqueness is None and not card["silent"].passed
