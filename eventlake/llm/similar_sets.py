@@ -6,8 +6,11 @@ treats small and large sets differently: small ones enumerate pairs of their rar
 ones scan inverted lists of single elements, and the boundary is where the estimated work is least.
 Last, links are checked on the whole sets.
 
-Only connectivity is asked for, so members of one component are never compared again: sets sharing
-a signature are first compared with one pivot, and only what stays apart is compared pair by pair.
+Only connectivity is asked for, so members of one component are never compared again. Most links are
+found beforehand among sets with the same least element under a random order, and what only members
+of one component share is left out of the join. Sets sharing a signature are then first compared with
+one pivot, and only what stays apart is compared pair by pair. A small sketch of each set rules out
+most pairs, so that few whole sets are brought together.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ SHINGLE = 5
 PIVOT_GAIN = 0.02
 #: Pivots that a set is compared with in each turn.
 PIVOTS = 4
+#: Random orders whose least elements find the first links.
+ORDERS = 4
+#: 64-bit numbers in the sketch of a set.
+SKETCH = 16
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -45,55 +52,56 @@ def _signed(values) -> np.ndarray:
 
 
 def _describe(batches):
-    """n_shingles and key of each text."""
+    """n and key of each text's set, and its smallest elements: over a quarter of it, so that similar sets share some."""
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column("text")]
         keys = _signed([set_key(s) for s in sets])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64())], ["id", "n", "key"])
-
-
-def _probe(batches):
-    """The smallest elements of each set: over a quarter of it, so that similar sets share some."""
-    for batch in batches:
-        found: dict[int, np.ndarray] = {}
-        sizes: dict[int, int] = {}
-        for text in batch.column("text"):
-            elements = shingles(text.as_py())
-            if len(elements) > 2:  # smaller sets are similar to equal ones only
-                key = int(set_key(elements))
-                found[key] = elements[: len(elements) // 4 + 1 + len(elements) // 16]
-                sizes[key] = len(elements)
-        lengths = [len(x) for x in found.values()]
-        keys = np.repeat(_signed(list(found)), lengths)
+        # equal sets need be looked at once only, and sets of one or two elements are similar to equal ones only
+        first = set(np.unique(keys, return_index=True)[1].tolist())
+        probes = [_signed(s[: len(s) // 4 + 1 + len(s) // 16]) if i in first and len(s) > 2 else None for i, s in enumerate(sets)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_signed(np.concatenate([*found.values(), np.zeros(0, np.uint64)]))), pa.array(keys), pa.array(np.repeat(np.array(list(sizes.values()), dtype=np.int64), lengths))],
-            ["element", "key", "n"],
+            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(probes, pa.list_(pa.int64()))],
+            ["id", "n", "key", "probes"],
         )
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls on each bit: two sets differ by as many elements as bits at least."""
+    odd = np.bincount((elements % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def least_elements(elements: np.ndarray) -> np.ndarray:
+    """The least element under each random order; similar sets mostly have the same."""
+    return _signed([mix(elements ^ mix(np.uint64([order + 1]))).min() for order in range(ORDERS)])
+
+
 def _elements(batches):
     for batch in batches:
-        sets = [_signed(shingles(t.as_py())) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(sets, pa.list_(pa.int64()))], ["key", "n", "elements"])
+        sets = [shingles(t.as_py()) for t in batch.column("text")]
+        lists = [[_signed(s) for s in sets], [sketch(s) for s in sets], [least_elements(s) for s in sets]]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), batch.column("n"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["key", "n", "elements", "sketch", "least"]
+        )
 
 
-def possible_partners(texts: DataFrame) -> DataFrame:
-    """Keys of the sets that share enough of their smallest elements with other sets.
+def possible_partners(described: DataFrame) -> DataFrame:
+    """Keys of the sets (n, key, probes) that share enough of their smallest elements with other sets.
 
     If two sets are similar, at most a quarter of each lies outside the other. Their first common
     elements then stand among the first ``n // 4 + 1 + n // 16`` of both, at least ``m // 16 + 1`` of
     them, where ``m`` is the smallest size a partner can have.
     """
-    probes = stored(texts.mapInArrow(_probe, "element long, key long, n long"), "probes")
+    probes = described.select("key", "n", F.explode("probes").alias("element"))
     shared = stored(probes.groupBy("element").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("element"), "shared")
     enough = probes.join(shared, "element").groupBy("key", "n").agg(F.count("*").alias("shared")).filter("shared >= (3 * n div 4) div 16 + 1")
     found = stored(enough.select("key").distinct(), "likely")
-    discard(probes, shared)
+    discard(shared)
     return found
 
 
-def signatures(sets: DataFrame) -> DataFrame:
-    """Signatures (sig, key, n, rest, usual) such that any two similar sets meet in one (``can_match``).
+def signatures(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Signatures (sig, key, n, rest, usual) such that any two similar sets of different components meet in one (``can_match``).
 
     Elements are ordered from rare to frequent. Similar sets share an element within their first
     ``n // 4 + 1``, and two within one more. Small sets enumerate these pairs, large sets their single
@@ -102,18 +110,21 @@ def signatures(sets: DataFrame) -> DataFrame:
     ``usual`` tells how many sets an element of this one is in on average: of many altered copies of
     one text, the least altered is the most usual.
     """
-    each = sets.select("key", "n", F.explode("elements").alias("element"))
-    counts = each.groupBy("element").agg(F.count("*").alias("sets")).filter("sets > 1")
+    placed = sets.join(labels.withColumnRenamed("node", "key"), "key")
+    each = placed.select("key", "n", "component", F.explode("elements").alias("element"))
+    ends = F.min("component").alias("low"), F.max("component").alias("high")
+    counts = stored(each.groupBy("element").agg(F.count("*").alias("sets"), *ends).filter("low <> high").select("element", "sets"), "counts")
     ordered = stored(
         each.join(counts, "element")
-        .groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "element"))).alias("common"))
-        # elements of no other set come first in the order and cannot match
-        .selectExpr("key", "n", "common", "size(common) AS c", "int(n div 4 + 1 - (n - size(common))) AS room",
+        .groupBy("key", "n", "component").agg(F.sort_array(F.collect_list(F.struct("sets", "element"))).alias("common"))
+        # elements of no other component come first in the order and cannot match
+        .selectExpr("key", "n", "component", "common", "size(common) AS c", "int(n div 4 + 1 - (n - size(common))) AS room",
                     "float(aggregate(common, 0D, (a, x) -> a + x.sets) / n) AS usual")
         .filter("room > 0")
-        .selectExpr("key", "n", "c", "room", "usual", "slice(common, 1, room + 1) AS common"),
+        .selectExpr("key", "n", "component", "c", "room", "usual", "slice(common, 1, room + 1) AS common"),
         "ordered",
     )
+    discard(counts)
     work = (
         ordered.selectExpr(
             "n", "size(common) * (size(common) - 1) / 2 AS pairs", "aggregate(slice(common, 1, room), 0D, (a, x) -> a + x.sets) AS scans"
@@ -127,10 +138,10 @@ def signatures(sets: DataFrame) -> DataFrame:
         (y, j) -> struct(xxhash64(x.element, y.element) AS sig, c - i - j AS rest)))) ELSE array() END"""
     single = f"""CASE WHEN 4 * n > 3 * {boundary} THEN transform(slice(common, 1, room),
         (x, i) -> struct(x.element AS sig, c - i AS rest)) ELSE array() END"""
-    listed = ordered.selectExpr("key", "n", "usual", f"inline(concat({pairs}, {single}))").select("sig", "key", "n", "rest", "usual")
-    # a signature of one set only leads nowhere
-    met = listed.groupBy("sig").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("sig")
-    found = stored(listed.join(met, "sig"), "signatures")
+    listed = ordered.selectExpr("key", "n", "component", "usual", f"inline(concat({pairs}, {single}))")
+    # a signature of one component only leads nowhere
+    met = listed.groupBy("sig").agg(*ends).filter("low <> high").select("sig")
+    found = stored(listed.select("sig", "key", "n", "rest", "usual").join(met, "sig"), "signatures")
     discard(ordered)
     return found
 
@@ -142,10 +153,13 @@ def can_match(n: str, rest: str, m: str, other_rest: str) -> str:
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets have a similarity of at least 0.75."""
-    a = sets.select(F.col("key").alias("a"), F.col("elements").alias("of_a"))
-    b = sets.select(F.col("key").alias("b"), F.col("elements").alias("of_b"))
+    a, b = (sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    differing = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH))
+    # similar sets differ by a seventh of their sizes' sum at most
+    close = pairs.join(a, "a").join(b, "b").filter(f"7 * ({differing}) <= n_a + n_b").select("a", "b")
+    a, b = (sets.select(F.col("key").alias(x), F.col("elements").alias(f"of_{x}")) for x in "ab")
     return (
-        pairs.join(a, "a").join(b, "b")
+        close.join(a, "a").join(b, "b")
         .withColumn("both", F.size(F.array_intersect("of_a", "of_b")))
         .filter("100 * both >= 75 * (size(of_a) + size(of_b) - both)")
         .select("a", "b")
@@ -170,22 +184,32 @@ def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def first_links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) of sets with one other set that has the same least element, for each random order."""
+    least = sets.select("key", F.posexplode("least").alias("order", "element"))
+    firsts = least.groupBy("order", "element").agg(F.min("key").alias("a"))
+    return similar(least.join(firsts, ["order", "element"]).filter("a <> key").select("a", F.col("key").alias("b")).distinct(), sets)
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all sets (key, n, elements).
+    """``node`` and ``component`` of all sets (key, n, elements, sketch, least).
 
     In each turn a component joins the one with the least random rank that it is similar to. Ranks
     fall along such steps, so they never form a circle, and two jumps settle nearly all of them. Sets
     under one label are always connected; links that the turns left open are merged at the end.
     """
-    listed = signatures(sets)
-    labels = stored(sets.selectExpr("key AS node", "key AS component"), "labels")
-    links, turn = [], 0
+    links, turn = [stored(first_links(sets), "links")], 0
+    # keys fall from b to a, so these steps form no circle either
+    steps = links[0].groupBy(F.col("b").alias("key")).agg(F.min("a").alias("next"))
+    jumps = steps.join(steps.selectExpr("key AS next", "next AS after"), "next", "left").selectExpr("key", "coalesce(after, next) AS next")
+    labels = stored(sets.select("key").join(jumps, "key", "left").selectExpr("key AS node", "coalesce(next, key) AS component"), "labels")
+    listed = signatures(sets, labels)
     while True:
         placed = listed.join(labels.withColumnRenamed("node", "key"), "key")
         ends = placed.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         apart = stored(placed.join(ends.select("sig"), "sig"), "apart")
         # every set meets a few pivots of other components at a time; the first are the most usual sets
-        order = "-double(usual)" if not links else f"double(xxhash64(component, {turn}))"
+        order = "-double(usual)" if turn == 0 else f"double(xxhash64(component, {turn}))"
         rank = F.struct(
             F.expr(order).alias("o"), F.col("component").alias("other"), F.xxhash64("key", F.lit(turn)).alias("t"),
             F.col("key").alias("pivot"), F.col("n").alias("m"), F.col("rest").alias("pivot_rest"),
@@ -232,12 +256,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    described = stored(texts.mapInArrow(_describe, f"id {id_type}, n long, key long"), "sets")
+    probed = stored(texts.mapInArrow(_describe, f"id {id_type}, n long, key long, probes array<long>"), "probes")
+    partners = possible_partners(probed)
+    described = stored(probed.select("id", "n", "key"), "sets")
+    discard(probed)
     classes = stored(described.filter("n > 0").groupBy("key", "n").agg(F.min("id").alias("first")), "classes")
-    partners = possible_partners(texts)
     likely = classes.join(partners, "key").select(F.col("first").alias("id"), "key", "n")
     found = texts.join(likely, "id").select("key", "n", "text")
-    sets = stored(found.mapInArrow(_elements, "key long, n long, elements array<long>").dropDuplicates(["key"]), "elements")
+    sets = stored(found.mapInArrow(_elements, "key long, n long, elements array<long>, sketch array<long>, least array<long>").dropDuplicates(["key"]), "elements")
     linked = link_sets(sets)
     discard(sets, partners)
     placed = classes.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))

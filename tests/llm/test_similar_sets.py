@@ -1,6 +1,9 @@
 import random
 
-from eventlake.llm.similar_sets import near_duplicates
+import numpy as np
+
+from eventlake.llm.components import stored
+from eventlake.llm.similar_sets import _describe, _elements, first_links, merge_labels, near_duplicates, signatures, sketch
 
 
 def brute_force(rows):
@@ -48,3 +51,29 @@ def test_components_match_a_comparison_of_all_pairs(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_copies_linked_early_stay_out_of_the_join(spark):
+    rng = random.Random(11)
+    rows = []
+    for number in range(30):
+        text = [f"{number}-{rng.randrange(10_000)}" for _ in range(120)]
+        rows += [(10 * number + copy, " ".join([*text, *(["more"] * copy)])) for copy in range(4)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    described = docs.mapInArrow(_describe, "id long, n long, key long, probes array<long>")
+    sets = described.join(docs, "id").select("key", "n", "text")
+    sets = sets.mapInArrow(_elements, "key long, n long, elements array<long>, sketch array<long>, least array<long>").localCheckpoint()
+    apart = sets.selectExpr("key AS node", "key AS component")
+    assert signatures(sets, apart).count() > 0
+    joined = merge_labels(stored(apart, "labels"), first_links(sets))
+    assert joined.select("component").distinct().count() == 30
+    assert signatures(sets, joined).count() == 0
+
+
+def test_a_sketch_never_rules_out_similar_sets():
+    rng = np.random.default_rng(3)
+    for size in (3, 50, 400, 5000):
+        a = rng.integers(0, 2**63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 8 :], rng.integers(0, 2**63, size // 9, dtype=np.uint64)])
+        bits = sum(int(x).bit_count() for x in (sketch(a) ^ sketch(b)).view(np.uint64))
+        assert bits <= size // 8 + size // 9
